@@ -44,14 +44,22 @@ def hot_key_salts(
     """
     spark = weights.sparkSession
     parts = partitions or shuffle_partitions(spark)
-    total = weights.agg(F.sum(F.col(weight).cast("double"))).first()[0] or 0.0
     schema = T.StructType([T.StructField(key, key_type), T.StructField(SALTS, T.IntegerType())])
-    if total <= 0 or parts <= 1:
+    if parts <= 1:
         return spark.createDataFrame([], schema)
-    share = total / parts
-    hot = weights.where(F.col(weight) > F.lit(share)).select(key, weight).collect()
-    rows = [(r[0], int(min(parts, math.ceil(r[1] / share)))) for r in hot]
-    return spark.createDataFrame(rows, schema)
+    w = F.col(weight).cast("double")
+    # One job: the total and the heaviest ``parts`` keys (only they can exceed
+    # an average partition); the weights' shuffle is shared by both branches.
+    heaviest = weights.select(F.col(key).cast(key_type).alias("k"), w.alias("w"), F.lit(False).alias("is_total"))
+    heaviest = heaviest.orderBy(F.col("w").desc()).limit(parts)
+    total = weights.agg(F.sum(w).alias("w")).select(F.lit(None).cast(key_type).alias("k"), "w", F.lit(True).alias("is_total"))
+    rows = heaviest.unionByName(total).collect()
+    grand = next((r.w for r in rows if r.is_total), None) or 0.0
+    if grand <= 0:
+        return spark.createDataFrame([], schema)
+    share = grand / parts
+    hot = [(r.k, int(min(parts, math.ceil(r.w / share)))) for r in rows if not r.is_total and r.w > share]
+    return spark.createDataFrame(hot, schema)
 
 
 def _salts_for(df: DataFrame, key_col: str, salts: DataFrame, salts_key: str) -> DataFrame:

@@ -87,8 +87,8 @@ def prepare(
     return RankGraph(marked, salted, n, salts)
 
 
-def contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
-    """``(id, mass)``: rank received along links; 0.0 for pages with no in-link."""
+def _received(graph: RankGraph, ranks: DataFrame) -> DataFrame:
+    """``(id, mass)`` for pages with at least one in-link."""
     lookup = F.broadcast(graph.salts.withColumnRenamed("id", "_hot"))
     copied = (
         ranks.select("id", "rank")
@@ -99,10 +99,14 @@ def contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     sent = graph.links.join(
         copied, (graph.links["src"] == copied["id"]) & (graph.links[SALT] == copied[SALT])
     ).select("dst", (F.col("rank") * F.col("w")).alias("part"))
-    received = sent.groupBy(F.col("dst").alias("id")).agg(F.sum("part").alias("mass"))
+    return sent.groupBy(F.col("dst").alias("id")).agg(F.sum("part").alias("mass"))
+
+
+def contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
+    """``(id, mass)``: rank received along links; 0.0 for pages with no in-link."""
     return (
         ranks.select("id")
-        .join(received, "id", "left")
+        .join(_received(graph, ranks), "id", "left")
         .select("id", F.coalesce(F.col("mass"), F.lit(0.0)).alias("mass"))
     )
 
@@ -112,17 +116,22 @@ def dangling_total(ranks: DataFrame) -> float:
     return ranks.where(F.col("dangling")).agg(F.sum("rank")).first()[0] or 0.0
 
 
-def step(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING) -> tuple[DataFrame, float]:
-    """One damped update; returns the new ranks (lazy) and the ``D`` used."""
+def step(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """One damped update as a lazy plan: ``(id, dangling, rank, prev)``.
+
+    ``D`` is a scalar subquery over the previous ranks, so an iteration is a
+    single job; ``prev`` keeps the old rank for convergence tests.
+    """
     n = graph.n_pages
-    mass_d = dangling_total(ranks)
-    received = contributions(graph, ranks)
-    new = ranks.select("id", "dangling").join(received, "id").select(
+    mass_d = F.coalesce(ranks.where(F.col("dangling")).agg(F.sum("rank")).scalar(), F.lit(0.0))
+    received = _received(graph, ranks)
+    mass = F.coalesce(F.col("mass"), F.lit(0.0))
+    return ranks.select("id", "dangling", F.col("rank").alias("prev")).join(received, "id", "left").select(
         "id",
         "dangling",
-        (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.col("mass") + F.lit(mass_d / n))).alias("rank"),
+        (F.lit((1.0 - damping) / n) + F.lit(damping) * (mass + mass_d / F.lit(float(n)))).alias("rank"),
+        "prev",
     )
-    return new, mass_d
 
 
 def iterate(
@@ -130,37 +139,31 @@ def iterate(
     iterations: int = 10,
     damping: float = DAMPING,
     tolerance: float | None = None,
-    on_iteration: Callable[[int, DataFrame, float], None] | None = None,
+    on_iteration: Callable[[int, DataFrame], None] | None = None,
     start: DataFrame | None = None,
     first_iteration: int = 1,
 ) -> tuple[DataFrame, float, int]:
     """Runs up to ``iterations`` steps; returns ``(ranks, last D, steps done)``.
 
     With ``tolerance``, stops after the first step whose L1 change is below
-    it.  ``on_iteration(i, ranks, D)`` sees each checkpointed result.
+    it.  ``on_iteration(i, ranks)`` sees each checkpointed result.  The
+    returned ``D`` is the dangling mass the last step used.
     """
     ranks = start if start is not None else graph.pages
     last_d = 0.0
     done = 0
     for i in range(first_iteration, first_iteration + iterations):
-        new, last_d = step(graph, ranks, damping)
-        new = new.checkpoint(eager=True)
+        if i == first_iteration + iterations - 1:
+            last_d = dangling_total(ranks)
+        new = step(graph, ranks, damping).checkpoint(eager=True)
         done += 1
         if on_iteration is not None:
-            on_iteration(i, new, last_d)
+            on_iteration(i, new.drop("prev"))
+        ranks = new.drop("prev")
         if tolerance is not None:
-            change = (
-                new.alias("n")
-                .join(ranks.alias("o"), "id")
-                .agg(F.sum(F.abs(F.col("n.rank") - F.col("o.rank"))))
-                .first()[0]
-                or 0.0
-            )
-            ranks = new
+            change = new.agg(F.sum(F.abs(F.col("rank") - F.col("prev")))).first()[0] or 0.0
             if change < tolerance:
                 break
-        else:
-            ranks = new
     return ranks, last_d, done
 
 
@@ -243,8 +246,7 @@ def dangling_mass(edges: DataFrame) -> DataFrame:
 def pagerank_step(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
     """``(id, rank)`` after one update from uniform ranks."""
     graph = graph_from_edges(edges)
-    new, _ = step(graph, graph.pages, damping)
-    return new.select("id", "rank")
+    return step(graph, graph.pages, damping).select("id", "rank")
 
 
 def ranks_by_page(ranks: DataFrame) -> DataFrame:

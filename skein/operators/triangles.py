@@ -44,10 +44,9 @@ def _pairs(mult: DataFrame) -> DataFrame:
     )
 
 
-def _attach_degree(pairs: DataFrame, deg: DataFrame, end: str, alias: str) -> DataFrame:
+def _attach_degree(pairs: DataFrame, deg: DataFrame, salts: DataFrame, end: str, alias: str) -> DataFrame:
     """Adds the undirected degree of endpoint ``end``; hot endpoints are salted."""
     degree = deg.select(F.col("v").alias(f"{alias}_v"), F.col("deg").alias(alias))
-    salts = hot_key_salts(deg, "v", "deg")
     return salted_join(pairs, degree, end, f"{alias}_v", salts, "v", spread_by=["lo", "hi"]).drop(
         f"{alias}_v"
     )
@@ -57,7 +56,8 @@ def _oriented(pairs: DataFrame) -> DataFrame:
     """``(p, q, m_pq, m_qp)`` with ``p`` of lower ``(degree, id)`` rank than ``q``."""
     ends = pairs.select(F.explode(F.array("lo", "hi")).alias("v"))
     deg = ends.groupBy("v").agg(F.count(F.lit(1)).alias("deg"))
-    with_deg = _attach_degree(_attach_degree(pairs, deg, "lo", "deg_lo"), deg, "hi", "deg_hi")
+    salts = hot_key_salts(deg, "v", "deg")
+    with_deg = _attach_degree(_attach_degree(pairs, deg, salts, "lo", "deg_lo"), deg, salts, "hi", "deg_hi")
     lo_first = (F.col("deg_lo") < F.col("deg_hi")) | (
         (F.col("deg_lo") == F.col("deg_hi")) & (F.col("lo") < F.col("hi"))
     )

@@ -226,7 +226,7 @@ def pagerank_state_job(lines: DataFrame, out: str, iterations: int = 10, sink_id
     graph, edges = pr.state_graph(state, sink_id)
     links = graph.links.select(F.col("src").alias("id"), "dst")
 
-    def save(i: int, ranks: DataFrame, _d: float) -> None:
+    def save(i: int, ranks: DataFrame) -> None:
         ranks.write.mode("overwrite").parquet(f"{out}/_ranks/{i}")
         per_link = ranks.select("id", "rank").join(links, "id", "left").select(
             "id", F.coalesce("dst", F.lit(sink_id).cast("bigint")).alias("dst"), "rank"
