@@ -69,9 +69,7 @@ def follower_count_job(lines: DataFrame, out: str, modulus: int = 100, files: in
     spark = lines.sparkSession
     if _folder_exists(spark, out):
         raise FileExistsError(out)
-    mixed = graph_text.read_mixed_graph(lines)
-    nodes = mixed.where(F.col("kind") == "node").select(F.col("src").alias("id"))
-    edges = mixed.where(F.col("kind") == "edge").select("src", "dst")
+    nodes, edges = graph_text.split_mixed_graph(graph_text.read_mixed_graph(lines))
     counts = followers.follower_counts_with_zeros(nodes, edges, modulus)
     parsed = lines.where(F.col("file_name").startswith(graph_text.GRAPH_FILES))
     quarantined = _mixed_quarantine(parsed)

@@ -78,14 +78,14 @@ def _raise_if_malformed(bad: DataFrame) -> None:
         raise MalformedLineError(f"malformed line {row.file_name}:{row.line_no}: {row.line!r}")
 
 
-def read_edges(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """``(src, dst)`` for every valid line of the edge files ``graph/edges-*``.
+def parse_edges(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """``(src, dst)`` for every valid ``follower,followed`` line, whatever the file.
 
-    A valid line is exactly two strict integer fields ``follower,followed``.
-    With ``strict`` the job fails on the first malformed line, as the
-    original unguarded parser did.
+    A valid line is exactly two strict integer fields.  With ``strict`` the
+    job fails on the first malformed line, as the original unguarded parser
+    did.
     """
-    parsed = _parsed(lines.where(_prefix("file_name", EDGE_FILES)))
+    parsed = _parsed(lines)
     ok = (F.size("fields") == 2) & F.col("values").isNotNull()
     if strict:
         _raise_if_malformed(parsed.where(~ok))
@@ -94,13 +94,46 @@ def read_edges(lines: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def read_nodes(lines: DataFrame) -> DataFrame:
-    """``(id)`` for every valid line of the node files ``graph/nodes-*``."""
-    parsed = _parsed(lines.where(_prefix("file_name", NODE_FILES)))
+def read_edges(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """``parse_edges`` of the lines of the edge files ``graph/edges-*``."""
+    return parse_edges(lines.where(_prefix("file_name", EDGE_FILES)), strict)
+
+
+def parse_nodes(lines: DataFrame) -> DataFrame:
+    """``(id)`` for every valid one-field line, whatever the file."""
+    parsed = _parsed(lines)
     ok = (F.size("fields") == 1) & F.col("values").isNotNull()
     return parsed.where(ok).select(F.col("values")[0].alias("id"))
 
 
+def read_nodes(lines: DataFrame) -> DataFrame:
+    """``parse_nodes`` of the lines of the node files ``graph/nodes-*``."""
+    return parse_nodes(lines.where(_prefix("file_name", NODE_FILES)))
+
+
+def read_edge_files(spark: SparkSession, path: str | list[str], strict: bool = False) -> DataFrame:
+    """``(src, dst)`` from headerless ``follower,followed`` text files under ``path``."""
+    return parse_edges(read_text_lines(spark, path), strict)
+
+
+def read_node_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``(id)`` from headerless one-id-per-line text files under ``path``."""
+    return parse_nodes(read_text_lines(spark, path))
+
+
+def split_mixed_graph(mixed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(nodes[id], edges[src, dst])`` from ``read_mixed_graph`` rows."""
+    nodes = mixed.where(F.col("kind") == "node").select(F.col("src").alias("id"))
+    edges = mixed.where(F.col("kind") == "edge").select("src", "dst")
+    return nodes, edges
+
+
+def read_mixed_graph_files(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """Nodes and edges from one folder of text files told apart by field count."""
+    lines = read_text_lines(spark, path).withColumn("file_name", F.lit(GRAPH_FILES))
+    return split_mixed_graph(read_mixed_graph(lines))
+
+
 def read_mixed_graph(lines: DataFrame) -> DataFrame:
     """``(kind, src, dst)`` for all ``graph/*`` files, told apart by field count.
 

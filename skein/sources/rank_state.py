@@ -34,6 +34,11 @@ def _valid():
     )
 
 
+def read_rank_state_files(spark, path: str | list[str]) -> DataFrame:
+    """``(id, dst, rank)`` from saved state text files under ``path``."""
+    return read_rank_state(spark.read.text(path).withColumnRenamed("value", "line"))
+
+
 def read_rank_state(lines: DataFrame) -> DataFrame:
     """``(id, dst, rank)`` for every valid state line; repeats stay."""
     return _parse(lines).where(_valid()).select("id", "dst", "rank")

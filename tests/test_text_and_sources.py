@@ -121,3 +121,26 @@ def test_text_files_get_line_numbers(spark):
         fh.write("1,2\n3,4\n\n5,6\n")
     got = sorted((r.line_no, r.line) for r in G.read_text_lines(spark, folder).collect())
     assert got == [(1, "1,2"), (2, "3,4"), (3, ""), (4, "5,6")]
+
+
+def test_path_readers(spark):
+    import os
+
+    base = fresh_folder(spark, "readers-test").removeprefix("file:")
+    os.makedirs(f"{base}/edges")
+    os.makedirs(f"{base}/mixed")
+    os.makedirs(f"{base}/state")
+    # made-up export files, CRLF and one bad line each
+    with open(f"{base}/edges/e.csv", "w", newline="") as fh:
+        fh.write("1,2\r\n3,4\r\nx,5\r\n")
+    with open(f"{base}/mixed/m.csv", "w") as fh:
+        fh.write("7\n1,7\n1,7\n8\n;\n")
+    with open(f"{base}/state/s", "w", newline="") as fh:
+        fh.write("0 0 0.0000000000\r\n1 0 0.5000000000\r\n2 1 0.25\n")
+    assert sorted(map(tuple, G.read_edge_files(spark, f"{base}/edges").collect())) == [(1, 2), (3, 4)]
+    nodes, edges = G.read_mixed_graph_files(spark, f"{base}/mixed")
+    assert sorted(r.id for r in nodes.collect()) == [7, 8]
+    assert sorted(map(tuple, edges.collect())) == [(1, 7), (1, 7)]
+    from skein.sources.rank_state import read_rank_state_files
+
+    assert sorted(map(tuple, read_rank_state_files(spark, f"{base}/state").collect())) == [(0, 0, 0.0), (1, 0, 0.5), (2, 1, 0.25)]
