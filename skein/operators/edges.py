@@ -143,3 +143,25 @@ def user_follow_summary(users: DataFrame, edges: DataFrame) -> DataFrame:
             F.coalesce("out_degree", F.lit(0)).cast("bigint").alias("following"),
         )
     )
+
+
+def follow_reciprocity(edges: DataFrame) -> DataFrame:
+    """``(user_id, following, mutual, reciprocity)`` per user who follows someone.
+
+    Over the simple graph: ``following`` distinct followees, ``mutual`` of
+    them follow back, ``reciprocity = mutual / following``.  Mutual pairs
+    come from a join on the (unique) pair key and both counts are partial
+    aggregations, so a user with a huge followee list costs one partial row
+    per task.
+    """
+    simple = distinct_edges(edges)
+    back = simple.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1).alias("is_mutual"))
+    marked = simple.join(back, ["src", "dst"], "left")
+    return (
+        marked.groupBy(F.col("src").alias("user_id"))
+        .agg(
+            F.count(F.lit(1)).alias("following"),
+            F.count("is_mutual").alias("mutual"),
+        )
+        .select("user_id", "following", "mutual", (F.col("mutual") / F.col("following")).alias("reciprocity"))
+    )

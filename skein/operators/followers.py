@@ -122,3 +122,13 @@ def approx_follower_quantiles(
     return summary.select(F.explode(pairs).alias("q")).select(
         F.col("q.p").alias("p"), F.col("q.value").cast("bigint").alias("value")
     )
+
+
+def follower_growth_by_month(follows: DataFrame) -> DataFrame:
+    """``(user_id, month, new_followers)``: follow rows per followee per calendar
+    month of ``followed_at`` (first day of the month); rows without a follow
+    time are left out, repeats count."""
+    dated = follows.where(F.col("followed_at").isNotNull())
+    return dated.groupBy(
+        F.col("followee_id").alias("user_id"), F.trunc(F.to_date("followed_at"), "month").alias("month")
+    ).agg(F.count(F.lit(1)).alias("new_followers"))

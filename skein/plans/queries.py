@@ -401,6 +401,14 @@ def chain_state_file_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.chain_state_file_job(_users(spark, root), fresh_folder(spark, "chain_state_file_job"), 3).frame
 
 
+def follow_reciprocity(spark: SparkSession, root: str) -> DataFrame:
+    return edge_ops.follow_reciprocity(_edges(spark, root))
+
+
+def follower_growth_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return followers.follower_growth_by_month(read_table(spark, root, "follows"))
+
+
 def catalog() -> dict[str, object]:
     """Every named query of this module, by name."""
     import inspect
