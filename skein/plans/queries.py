@@ -2,8 +2,8 @@
 
 Each function takes a session and the folder holding the Parquet tables
 (``users``, ``follows``, ``follow_changes``, ``edge_lines``, ``rank_state``,
-``posts``) and returns a DataFrame.  Parameters default to the values the
-original batch programs used (sample modulus 100, id cap 40000, 10
+``posts``) and returns a DataFrame.  Parameters default to the conventional values
+for these jobs (sample modulus 100, id cap 40000, 10
 PageRank iterations, damping 0.85).  Jobs that write files put them in a
 fresh folder under the session's checkpoint folder.
 """

@@ -82,8 +82,7 @@ def parse_edges(lines: DataFrame, strict: bool = False) -> DataFrame:
     """``(src, dst)`` for every valid ``follower,followed`` line, whatever the file.
 
     A valid line is exactly two strict integer fields.  With ``strict`` the
-    job fails on the first malformed line, as the original unguarded parser
-    did.
+    job fails on the first malformed line instead of setting it aside.
     """
     parsed = _parsed(lines)
     ok = (F.size("fields") == 2) & F.col("values").isNotNull()

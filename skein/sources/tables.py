@@ -20,7 +20,7 @@ def follow_edges(follows: DataFrame) -> DataFrame:
     """The follow table as a bag of directed edges ``src -> dst``.
 
     One row per follows row: repeated deliveries, re-follows and self-follows
-    all stay, because every row is a link in the reference semantics.
+    all stay, because every row counts as a link.
     """
     return follows.select(F.col("follower_id").alias("src"), F.col("followee_id").alias("dst"))
 
