@@ -10,7 +10,7 @@ tokens.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -21,8 +21,6 @@ from pyspark.sql import types as T
 
 #: Fragments that a task remembers; then it starts anew, which bounds its memory.
 REMEMBERED = 500_000
-#: Longer fragments are encoded each time they occur.
-LONGEST_REMEMBERED = 64
 
 
 def token_bytes(spec: dict) -> list[bytes]:
@@ -76,8 +74,24 @@ def fragments(text: bytes, free: np.ndarray, wide: np.ndarray) -> list[bytes]:
     return [text[i:j] for i, j in zip([0, *cuts], [*cuts, len(text)], strict=True)]
 
 
+def word_encoder(spec: dict) -> Callable[[str], list[int]]:
+    """Encodes one word, letters only with a blank before them or not, by the merges of ``spec``.
+
+    Such a word is not split before it is merged, which saves most of what a
+    call of the full tokenizer costs.
+    """
+    import tiktoken
+
+    tokens, vocabulary = token_bytes(spec), spec["model"]["vocab"]
+    pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
+    merged = (vocabulary[a + b] for a, b in pairs)
+    ids = list(dict.fromkeys(chain((i for i in vocabulary.values() if len(tokens[i]) == 1), merged)))
+    words = tiktoken.Encoding("words", pat_str=r" ?\p{L}+", mergeable_ranks={tokens[i]: rank for rank, i in enumerate(ids)}, special_tokens={})
+    return lambda word: [ids[rank] for rank in words.encode_ordinary(word)]
+
+
 class _Ids(dict):
-    """Token ids of fragments, encoded when first asked for."""
+    """Token ids of fragments that were encoded before."""
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
@@ -85,14 +99,17 @@ class _Ids(dict):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.word = word_encoder(json.loads(spec))
 
-    def __missing__(self, fragment: bytes) -> list[int]:
-        ids = self.tokenizer.encode(fragment.decode(), add_special_tokens=False).ids
-        if len(fragment) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[fragment] = ids
-        return ids
+    def learn(self, fragments: set[bytes]) -> None:
+        """Encode the fragments not yet known."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        for fragment in fragments:
+            if fragment not in self:
+                text = fragment.decode()
+                plain = text.removeprefix(" ").isalpha()
+                self[fragment] = self.word(text) if plain else self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _spec(tokenizer_file: str) -> tuple[str, dict]:
@@ -118,10 +135,11 @@ def encode(text: Column, tokenizer_file: str) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids = _Ids(spec)
         for batch in batches:
-            rows = [
-                np.fromiter(chain.from_iterable(map(ids.__getitem__, fragments(t or b"", free, wide))), np.int32)
-                for t in batch.cast(pa.binary()).to_pylist()
-            ]
+            rows = []
+            for text in batch.cast(pa.binary()).to_pylist():
+                parts = fragments(text or b"", free, wide)
+                ids.learn(set(parts))
+                rows.append(np.fromiter(chain.from_iterable(map(ids.__getitem__, parts)), np.int32))
             ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
             yield pa.ListArray.from_arrays(ends, np.concatenate(rows) if rows else np.empty(0, np.int32))
 
