@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -13,8 +12,10 @@ from pyspark.sql import types as T
 
 SYMBOLS = b"#*$%&|<>"
 STOPS = b".!?"
+UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+DIGITS = b"0123456789"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-SHARES = ["words", "word_length", "symbols", "stops", "upper", "digits", "repeated", "distinct", "top_word", "longest_run", "dup_lines", "line_words"]
+SHARES = ["words", "word_length", "symbols", "stops", "upper", "digits", "repeated", "distinct", "top_word", "dup_lines", "line_words"]
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -31,38 +32,33 @@ def repeated_words(words: list[bytes]) -> int:
     return covered
 
 
+def held(text: bytes, characters: bytes) -> int:
+    """How many of ``characters`` the text holds."""
+    return len(text) - len(text.translate(None, characters))
+
+
 def text_counts(text: bytes) -> list[int]:
     """The values of ``COUNTS``; words are runs of anything but ASCII white space."""
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
-    return [
-        len(words),
-        len(b"".join(words).decode()),
-        sum(text.count(c) for c in SYMBOLS),
-        len(lines) - len(set(lines)),
-        repeated_words(words),
-    ]
+    return [len(words), len(b"".join(words).decode()), held(text, SYMBOLS), len(lines) - len(set(lines)), repeated_words(words)]
 
 
 def text_shares(text: bytes) -> list[float]:
     """The values of ``SHARES``: statistics that do not depend on the language."""
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words = text_counts(text)
-    words, chars = text.split(), max(word_chars, 1)
-    seen = Counter(words)
-    upper = sum(w.isupper() for w in words)
-    lines = text.count(b"\n") + 1
-    n = max(n_words, 1)
+    seen = Counter(text.split())
+    lines, n, chars = text.count(b"\n") + 1, max(n_words, 1), max(word_chars, 1)
     return [
         float(n_words),
         word_chars / n,
         n_symbols / n,
-        sum(text.count(c) for c in STOPS) / n,
-        upper / n,
-        sum(text.count(b"%d" % d) for d in range(10)) / chars,
+        held(text, STOPS) / n,
+        held(text, UPPER) / chars,
+        held(text, DIGITS) / chars,
         n_repeat_words / n,
         len(seen) / n,
         max(seen.values(), default=0) / n,
-        float(max((sum(1 for _ in run) for _, run in groupby(words)), default=0)),
         n_dup_lines / lines,
         n_words / lines,
     ]
