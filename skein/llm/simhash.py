@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,9 @@ def majority_bits(hashes: np.ndarray) -> int:
     ones = np.zeros(64, dtype=np.int64)
     for at in range(0, len(hashes), BLOCK):
         bits = np.unpackbits(hashes[at : at + BLOCK].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        full = len(bits) // 255 * 255  # 255 ones still fit a byte
-        ones += bits[:full].reshape(-1, 255, 64).sum(axis=1, dtype=np.uint8).sum(axis=0, dtype=np.int64)
-        ones += bits[full:].sum(axis=0, dtype=np.uint8)
+        # Eight bits are added up in one number; each count of up to 255 fits its byte.
+        sums = np.add.reduceat(bits.view(np.uint64), np.arange(0, len(bits), 255), axis=0)
+        ones += sums.view(np.uint8).sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.int64)[0])
 
 
@@ -62,33 +62,28 @@ def line_words(line: bytes) -> list[bytes]:
     return line.translate(LINE_FORM).split()
 
 
-class _Hashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word, SEED)
-        return value
-
-
-def line_fingerprints(lines: list[bytes], hashes: dict | None = None) -> np.ndarray:
-    """SimHash of each line over its longer words.
+def line_fingerprints(lines: list[list[bytes]]) -> np.ndarray:
+    """SimHash of each line, given as ``line_words``, over its longer words.
 
     Words of up to three bytes are the same few in most lines of a language and
     count only where a line has no others.  Lines without words get 0.
     """
-    hashes = _Hashes() if hashes is None else hashes
-    kept = [[w for w in words if len(w) > 3] or words for words in map(line_words, lines)]
+    kept = [[w for w in words if len(w) > 3] or words for words in lines]
     sizes = np.fromiter(map(len, kept), np.int64, len(kept))
     prints = np.zeros(len(kept), dtype=np.int64)
     filled = np.flatnonzero(sizes)
-    ends = np.cumsum(sizes[filled])
-    block = np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, BLOCK))  # lines that begin each block
-    for i, j in pairwise(dict.fromkeys([*block.tolist(), len(filled)])):
-        values = np.fromiter(chain.from_iterable(map(hashes.__getitem__, kept[k]) for k in filled[i:j]), np.uint64)
-        bits = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        own = sizes[filled[i:j]]
-        ones = np.add.reduceat(bits, np.concatenate(([0], np.cumsum(own)[:-1])), axis=0, dtype=np.int32)
-        prints[filled[i:j]] = np.packbits(2 * ones > own[:, None], axis=1, bitorder="little").view(np.int64)[:, 0]
+    if not len(filled):
+        return prints
+    sizes = sizes[filled]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(kept)), np.uint64, sizes.sum())
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    # Eight bits are added up in one number as long as each count fits a byte.
+    pieces = -(-sizes // 255)
+    first = np.cumsum(pieces) - pieces
+    within = np.arange(pieces.sum()) - np.repeat(first, pieces)
+    starts = np.repeat(np.cumsum(sizes) - sizes, pieces) + 255 * within
+    ones = np.add.reduceat(np.add.reduceat(bits.view(np.uint64), starts, axis=0).view(np.uint8), first, axis=0, dtype=np.int32)
+    prints[filled] = np.packbits(2 * ones > sizes[:, None], axis=1, bitorder="little").view(np.int64)[:, 0]
     return prints
 
 
@@ -96,11 +91,10 @@ def line_fingerprint(fewest_words: int):
     """A column function: the fingerprint of a line, null if it has fewer words."""
 
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hashes = _Hashes()
         for batch in batches:
-            lines = [x or b"" for x in batch.cast(pa.binary()).to_pylist()]
-            short = np.array([len(line_words(x)) < fewest_words for x in lines], dtype=bool)
-            yield pa.array(line_fingerprints(lines, hashes), pa.int64(), mask=short)
+            lines = [line_words(x or b"") for x in batch.cast(pa.binary()).to_pylist()]
+            short = np.fromiter(map(len, lines), np.int64, len(lines)) < fewest_words
+            yield pa.array(line_fingerprints(lines), pa.int64(), mask=short)
 
     fingerprints.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(fingerprints, T.LongType())
