@@ -40,10 +40,11 @@ def replayed_rows(changes: DataFrame) -> int:
 def winning_changes(changes: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """``(follower_id, followee_id, changed_at, change_id, op)`` of each pair's winner.
 
-    With ``as_of``, only changes with ``changed_at <= as_of`` take part.
+    With ``as_of``, a UTC time without zone, only changes with
+    ``changed_at <= as_of`` take part, whatever the session's time zone.
     """
     if as_of is not None:
-        changes = changes.where(F.col("changed_at") <= F.lit(as_of))
+        changes = changes.where(F.col("changed_at") <= F.lit(as_of.isoformat(" ")).cast("timestamp_ntz"))
     best = changes.groupBy(*PAIR).agg(F.max(F.struct("changed_at", "change_id", "op")).alias("w"))
     return best.select(*PAIR, "w.changed_at", "w.change_id", "w.op")
 

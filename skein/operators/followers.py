@@ -94,15 +94,15 @@ def top_followed_users(edges: DataFrame, users: DataFrame, n: int = 100) -> Data
     return ranked.join(handles, "user_id", "left").select("position", "user_id", "followers", "handle")
 
 
-def approx_distinct_followers(edges: DataFrame, relative_sd: float = 0.02) -> DataFrame:
-    """``(user_id, followers_estimate)`` from a HyperLogLog++ sketch per followee.
+def approx_distinct_followers(edges: DataFrame, log2_registers: int = 12) -> DataFrame:
+    """``(user_id, followers_estimate)`` from a HyperLogLog sketch per followee.
 
-    Each sketch has a fixed size set by ``relative_sd`` (a few KB at 2%),
-    whatever the follower count, and sketches merge across tasks, so the hot
-    followee costs no more memory than any other.
+    A sketch is exact for a handful of followers and grows to at most
+    ``2 ** log2_registers`` registers, which keeps the error at about 2%
+    whatever the follower count.  Sketches merge across tasks.
     """
     return edges.groupBy(F.col("dst").alias("user_id")).agg(
-        F.approx_count_distinct("src", rsd=relative_sd).cast("bigint").alias("followers_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("src", log2_registers)).cast("bigint").alias("followers_estimate")
     )
 
 

@@ -7,9 +7,9 @@ out-links, one iteration is::
     r'(v)  = (1 - d) / N + d * (in(v) + D / N)
 
 Plan per iteration: the link table ``(src, dst, w = m / outdeg(src))`` is
-built once, hash-partitioned by ``src`` and checkpointed; the rank vector
-is kept hash-partitioned by ``id`` with the same partition count, so the
-contribution join moves only ranks, never links.  Contributions are summed
+built once, hash-partitioned by ``src`` and checkpointed with that
+partitioning, so the contribution join moves ranks to the links and leaves
+the links where they are.  Contributions are summed
 by ``dst`` with partial aggregation (a hot followee ships one partial per
 task).  Sources with a hot share of the links are salted.  Each iteration's
 ranks are written with a reliable checkpoint into the session's checkpoint
@@ -18,15 +18,17 @@ folder, so the loop keeps a constant-size plan and survives executor loss.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.skew import SALT, SALTS, hot_key_salts, shuffle_partitions
 from skein.session import checkpoint_root
 
 DAMPING = 0.85
+ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 class RankGraph:
@@ -39,21 +41,32 @@ class RankGraph:
         self.salts = salts  # (id, _salts)
 
 
-def _salted_links(links: DataFrame, partitions: int) -> tuple[DataFrame, DataFrame]:
-    weights = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("n"))
-    salts = hot_key_salts(weights, "id", "n", partitions)
+@contextmanager
+def _partitioning_kept(spark: SparkSession) -> Iterator[None]:
+    """A checkpoint written without adaptive execution still knows how it is partitioned, so joins on its key leave it in place."""
+    before = spark.conf.get(ADAPTIVE)
+    spark.conf.set(ADAPTIVE, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(ADAPTIVE, before)
+
+
+def _with_salts(rows: DataFrame, key: str, salts: DataFrame) -> DataFrame:
     lookup = F.broadcast(salts.withColumnRenamed("id", "_hot"))
-    salted = (
-        links.join(lookup, F.col("src") == F.col("_hot"), "left")
-        .withColumn(
-            SALT,
-            F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(
-                F.pmod(F.xxhash64("dst"), F.col(SALTS)).cast("int")
-            ),
-        )
-        .drop("_hot", SALTS)
-    )
-    return salted, salts
+    return rows.join(lookup, F.col(key) == F.col("_hot"), "left").drop("_hot")
+
+
+def _spread(links: DataFrame, salts: DataFrame) -> DataFrame:
+    """Deals the links of a hot source over its buckets."""
+    bucket = F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col(SALTS)).cast("int"))
+    return _with_salts(links, "src", salts).withColumn(SALT, bucket).drop(SALTS)
+
+
+def _copied(rows: DataFrame, salts: DataFrame) -> DataFrame:
+    """Copies the row of a hot ``id`` into each of its buckets."""
+    buckets = F.sequence(F.lit(0), F.coalesce(F.col(SALTS), F.lit(1)) - 1)
+    return _with_salts(rows, "id", salts).withColumn(SALT, F.explode(buckets)).drop(SALTS)
 
 
 def prepare(
@@ -71,12 +84,14 @@ def prepare(
     checkpoint_root(spark)
     parts = partitions or shuffle_partitions(spark)
     mult = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
-    outdeg = mult.groupBy(F.col("src").alias("id")).agg(F.sum("m").alias("outdeg"))
-    weighted = mult.join(outdeg.withColumnRenamed("id", "src"), "src").select(
-        "src", "dst", (F.col("m") / F.col("outdeg")).alias("w")
+    outdeg = mult.groupBy(F.col("src").alias("id")).agg(F.sum("m").alias("outdeg"), F.count("*").alias("n")).checkpoint(eager=True)
+    salts = hot_key_salts(outdeg, "id", "n", parts)
+    weighted = _spread(mult, salts).join(
+        _copied(outdeg.select(F.col("id"), "outdeg"), salts).withColumnRenamed("id", "src"), ["src", SALT]
     )
-    salted, salts = _salted_links(weighted, parts)
-    salted = salted.repartition(parts, "src", SALT).checkpoint(eager=True)
+    weighted = weighted.select("src", SALT, "dst", (F.col("m") / F.col("outdeg")).alias("w"))
+    with _partitioning_kept(spark):
+        salted = weighted.repartition(parts, "src", SALT).checkpoint(eager=True)
     marked = (
         pages.join(outdeg, "id", "left")
         .select("id", F.col("outdeg").isNull().alias("dangling"), F.col("rank").cast("double").alias("rank"))
@@ -89,13 +104,7 @@ def prepare(
 
 def _received(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """``(id, mass)`` for pages with at least one in-link."""
-    lookup = F.broadcast(graph.salts.withColumnRenamed("id", "_hot"))
-    copied = (
-        ranks.select("id", "rank")
-        .join(lookup, F.col("id") == F.col("_hot"), "left")
-        .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(SALTS), F.lit(1)) - 1)))
-        .drop("_hot", SALTS)
-    )
+    copied = _copied(ranks.select("id", "rank"), graph.salts)
     sent = graph.links.join(
         copied, (graph.links["src"] == copied["id"]) & (graph.links[SALT] == copied[SALT])
     ).select("dst", (F.col("rank") * F.col("w")).alias("part"))

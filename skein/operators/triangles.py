@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.skew import hot_key_salts, salted_join
 from skein.operators.edges import edge_multiplicities
-from skein.operators.paths import two_hop_paths
+from skein.operators.paths import two_hop_count
 
 
 def _pairs(mult: DataFrame) -> DataFrame:
@@ -192,7 +192,15 @@ def triangle_count_adjacency(edges: DataFrame) -> DataFrame:
     return _add_scalars(cyc.withColumnRenamed("cyc", "part"), deg, "triangles")
 
 
-DEFAULT_BROADCAST_ROWS = 4_000_000
+REPEATS_AT_ONCE = 1_000_000
+
+
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row ``times`` times, whose count may exceed any array's length; ``times`` goes."""
+    chunk = F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"({times} - 1) div {REPEATS_AT_ONCE}")))
+    here = F.least(F.lit(REPEATS_AT_ONCE).cast("bigint"), F.col(times) - F.col("_chunk") * REPEATS_AT_ONCE)
+    chunked = rows.where(F.col(times) > 0).withColumn("_chunk", chunk)
+    return chunked.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), here))).drop("_chunk", "_copy", times)
 
 
 def _expanded_cycles(edges: DataFrame) -> DataFrame:
@@ -203,11 +211,7 @@ def _expanded_cycles(edges: DataFrame) -> DataFrame:
         F.struct(F.col("b").alias("a"), F.col("c").alias("b"), F.col("a").alias("c")),
         F.struct(F.col("c").alias("a"), F.col("a").alias("b"), F.col("b").alias("c")),
     )
-    return (
-        cyc.select(F.explode(rotations).alias("t"), "product")
-        .select("t.*", F.explode(F.sequence(F.lit(1), F.col("product").cast("int"))).alias("_k"))
-        .drop("_k")
-    )
+    return _repeated(cyc.select(F.explode(rotations).alias("t"), "product").select("t.*", "product"), "product")
 
 
 def _loop_rows(edges: DataFrame, open_paths: bool) -> DataFrame:
@@ -247,83 +251,34 @@ def _loop_rows(edges: DataFrame, open_paths: bool) -> DataFrame:
             (F.col("loop") * F.col("loop") * F.col("loop")).alias("times"),
         )
         rows = mixed.unionByName(pure)
-    return rows.select("t.*", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("_k")).drop("_k")
+    return _repeated(rows.select("t.*", "times"), "times")
 
 
-def _closing_join(paths: DataFrame, edges: DataFrame, hint: str | None) -> DataFrame:
+def close_paths(paths: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(a, b, c)`` of each path once for every edge row ``c -> a``."""
     close = edges.select(F.col("src").alias("zs"), F.col("dst").alias("zd"))
-    if hint == "broadcast":
-        close = F.broadcast(close)
-    elif hint:
-        close = close.hint(hint)
     return paths.join(close, (F.col("c") == F.col("zs")) & (F.col("a") == F.col("zd"))).select("a", "b", "c")
 
 
-def fits_broadcast(edges: DataFrame, max_rows: int) -> bool:
-    """Whether the edge list has at most ``max_rows`` rows (one counting job)."""
-    return edges.limit(max_rows + 1).count() <= max_rows
-
-
-def triangles_listed(
-    edges: DataFrame,
-    open_paths: bool = False,
-    strategy: str = "auto",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def triangles_listed(edges: DataFrame, open_paths: bool = False) -> DataFrame:
     """``(a, b, c)``: one row per triple of edge rows closing a directed triangle.
 
-    The rows are the same multiset for every strategy; only the plan
-    differs:
-
-    * ``auto`` -- from distinct cycles (wedge enumeration over the
-      degree-ordered simple graph) expanded by multiplicity, plus the rows
-      that use self-loops.  Never lists two-hop paths.
-    * ``shuffle`` -- list two-hop paths with hot middle users salted, then
-      close each with a shuffle-hash join on the composite key ``(c, a)``.
-    * ``broadcast`` -- both join sides broadcast when the edge list has at
-      most ``max_broadcast_rows`` rows (checked with one counting job);
-      larger inputs use ``auto``.  The probe side is never shuffled, so a
-      hot middle user costs no more than its share of the input splits.
+    Rows come from the distinct cycles, repeated by the multiplicity of their
+    edges, plus those that use self-loops; two-hop paths are never listed.
+    With ``open_paths``, ``c`` must differ from ``a``.
     """
-    if strategy == "shuffle":
-        return _closing_join(two_hop_paths(edges, open_only=open_paths), edges, "shuffle_hash")
-    if strategy == "broadcast" and fits_broadcast(edges, max_broadcast_rows):
-        first = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-        second = F.broadcast(edges.select(F.col("src").alias("b2"), F.col("dst").alias("c")))
-        cond = F.col("b") == F.col("b2")
-        if open_paths:
-            cond = cond & (F.col("a") != F.col("c"))
-        paths = first.join(second, cond).select("a", "b", "c")
-        return _closing_join(paths, edges, "broadcast")
-    if strategy not in ("auto", "broadcast"):
-        raise ValueError(f"unknown strategy {strategy!r}")
     return _expanded_cycles(edges).unionByName(_loop_rows(edges, open_paths))
 
 
-def triangle_count(
-    edges: DataFrame,
-    open_paths: bool = False,
-    strategy: str = "auto",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """``(triangles)``: the raw bag count, once per rotation, not divided by 3.
-
-    ``auto`` uses the closed formula of ``triangle_count_bag``; ``shuffle``
-    and ``broadcast`` count the rows of ``triangles_listed`` with that
-    strategy.  All agree on every input.
-    """
-    if strategy == "auto":
-        return triangle_count_bag(edges, open_paths)
-    rows = triangles_listed(edges, open_paths, strategy, max_broadcast_rows)
-    return rows.agg(F.count(F.lit(1)).cast("bigint").alias("triangles"))
+def triangle_count(edges: DataFrame, open_paths: bool = False) -> DataFrame:
+    """``(triangles)``: the number of rows of ``triangles_listed``, by a closed formula."""
+    return triangle_count_bag(edges, open_paths)
 
 
-def path_triangle_stats(edges: DataFrame, strategy: str = "auto") -> DataFrame:
+def path_triangle_stats(edges: DataFrame) -> DataFrame:
     """``(path2, triangles)`` of one edge list in a single row."""
-    from skein.operators.paths import two_hop_count
-
     paths = two_hop_count(edges).select("path2", F.lit(0).cast("bigint").alias("triangles"))
-    tris = triangle_count(edges, strategy=strategy).select(F.lit(0).cast("bigint").alias("path2"), "triangles")
+    tris = triangle_count(edges).select(F.lit(0).cast("bigint").alias("path2"), "triangles")
     return paths.unionByName(tris).agg(_sum0(F.col("path2")).alias("path2"), _sum0(F.col("triangles")).alias("triangles"))
 
 
@@ -334,9 +289,10 @@ def approx_triangle_count(edges: DataFrame, probability: float = 0.5, seed: int
     by a hash of the pair and ``seed`` (so a retried task keeps the same
     edges); cycles of the sample are counted exactly with the same plan as
     ``triangle_cycles`` and scaled by ``1/p^3`` (edge sampling, Tsourakakis
-    et al., KDD 2009).  ``std_error`` treats cycle survivals as independent,
-    ``sqrt(T_s * (1 - p^3)) / p^3``; cycles sharing edges make the true
-    error somewhat larger.
+    et al., KDD 2009).  ``std_error`` also counts that cycles with a common
+    edge survive together: with ``t(e)`` cycles on edge ``e`` the variance is
+    ``T (1/p^3 - 1) + (1/p - 1) sum t(e) (t(e) - 1)``, both sums estimated from
+    the sample.
     """
     if not 0 < probability <= 1:
         raise ValueError("probability must be in (0, 1]")
@@ -345,14 +301,25 @@ def approx_triangle_count(edges: DataFrame, probability: float = 0.5, seed: int
     keep = F.pmod(F.xxhash64(F.col("src"), F.col("dst"), F.lit(seed)), F.lit(buckets)) < F.lit(int(probability * buckets))
     sample = simple.where(keep)
     p3 = probability**3
-    found = directed_cycles(sample).agg(F.count(F.lit(1)).alias("sampled_cycles"))
-    kept = sample.agg(F.count(F.lit(1)).alias("sampled_edges"))
-    stats = found.select("sampled_cycles", F.lit(None).cast("bigint").alias("sampled_edges")).unionByName(
-        kept.select(F.lit(None).cast("bigint").alias("sampled_cycles"), "sampled_edges")
-    ).agg(F.max("sampled_cycles").alias("sampled_cycles"), F.max("sampled_edges").alias("sampled_edges"))
+    on_edge = (
+        directed_cycles(sample)
+        .select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("c").alias("b")), F.struct(F.col("c").alias("a"), F.col("a").alias("b")))).alias("e"))
+        .groupBy("e")
+        .agg(F.count("*").alias("t"))
+    )
+    none = F.lit(None).cast("bigint")
+    found = on_edge.agg(_sum0(F.col("t")).alias("ends"), _sum0(F.col("t") * (F.col("t") - 1)).alias("sharing"))
+    kept = sample.agg(F.count("*").alias("sampled_edges"))
+    stats = (
+        found.withColumn("sampled_edges", none)
+        .unionByName(kept.select(none.alias("ends"), none.alias("sharing"), "sampled_edges"))
+        .agg(F.expr("max(ends) div 3").alias("sampled_cycles"), F.max("sharing").alias("sharing"), F.max("sampled_edges").alias("sampled_edges"))
+    )
+    estimate = F.col("sampled_cycles") / F.lit(p3)
+    variance = estimate * (1 / p3 - 1) + (1 / probability - 1) * F.col("sharing") / probability**5
     return stats.select(
-        (F.col("sampled_cycles") / F.lit(p3)).alias("estimate"),
-        (F.sqrt(F.col("sampled_cycles") * F.lit(1 - p3)) / F.lit(p3)).alias("std_error"),
+        estimate.alias("estimate"),
+        F.sqrt(variance).alias("std_error"),
         F.lit(float(probability)).alias("sample_probability"),
         F.col("sampled_edges").cast("bigint").alias("sampled_edges"),
         F.col("sampled_cycles").cast("bigint").alias("sampled_cycles"),

@@ -69,10 +69,9 @@ def follower_count_job(lines: DataFrame, out: str, modulus: int = 100, files: in
     spark = lines.sparkSession
     if _folder_exists(spark, out):
         raise FileExistsError(out)
-    nodes, edges = graph_text.split_mixed_graph(graph_text.read_mixed_graph(lines))
+    nodes, edges = graph_text.split_mixed_graph(graph_text.parse_mixed_graph(lines))
     counts = followers.follower_counts_with_zeros(nodes, edges, modulus)
-    parsed = lines.where(F.col("file_name").startswith(graph_text.GRAPH_FILES))
-    quarantined = _mixed_quarantine(parsed)
+    quarantined = graph_text.mixed_graph_quarantine(lines)
     n_bad = _write_counted(
         quarantined.select(F.concat_ws("\t", "file_name", F.col("line_no").cast("string"), "line").alias("line")),
         f"{out}/_quarantine",
@@ -85,21 +84,11 @@ def follower_count_job(lines: DataFrame, out: str, modulus: int = 100, files: in
     return JobResult(result, {"malformed_lines": n_bad}, {"counts": f"{out}/counts", "quarantine": f"{out}/_quarantine"})
 
 
-def _mixed_quarantine(lines: DataFrame) -> DataFrame:
-    """Graph lines that are neither one nor two strict integer fields."""
-    from skein.functions.fields import all_signed_longs, comma_fields, strip_trailing_cr
-
-    fields = comma_fields(strip_trailing_cr(F.col("line")))
-    ok = F.size(fields).isin(1, 2) & all_signed_longs(fields).isNotNull()
-    return lines.where(~ok).select("file_name", "line_no", "line")
-
-
 def follower_count_sorted_job(lines: DataFrame, out: str, modulus: int = 100) -> JobResult:
     """Follower counts of sampled ids from edge files as ``(id,count)`` lines in
     ascending order of count; malformed lines are skipped and counted."""
-    edges = graph_text.read_edges(lines)
-    edge_lines = lines.where(F.col("file_name").startswith(graph_text.EDGE_FILES))
-    n_bad = graph_text.quarantine(edge_lines).count()
+    edges = graph_text.parse_edges(lines)
+    n_bad = graph_text.quarantine(lines, fields=2).count()
     ordered = followers.follower_counts_sorted(followers.follower_counts(edges, modulus))
     write_lines(tuples(ordered, "user_id", "followers"), out)
     log.info("follower_count_sorted_job: skipped %d malformed lines", n_bad)
@@ -154,7 +143,7 @@ def triangle_shuffle_job(edges: DataFrame, paths_out: str, triangles_out: str, m
     capped = induced_subgraph(edges, max_id, inclusive=True)
     n_paths = _write_counted(delimited(paths.two_hop_paths(capped), ["a", "b", "c"]), paths_out, "path2", True)
     saved = _read_ints(spark, paths_out, ["a", "b", "c"])
-    closed = triangles._closing_join(saved, capped, "shuffle_hash")
+    closed = triangles.close_paths(saved, capped)
     n_tri = _write_counted(delimited(closed, ["a", "b", "c"]), triangles_out, "triangles", True)
     log.info("triangle_shuffle_job: Path2=%d Triangle=%d", n_paths, n_tri)
     return JobResult(
@@ -164,6 +153,17 @@ def triangle_shuffle_job(edges: DataFrame, paths_out: str, triangles_out: str, m
     )
 
 
+def saved_paths_triangle_job(lines: DataFrame, out: str) -> JobResult:
+    """Closes saved two-hop paths ``a,b,c`` with the edges ``c,a`` among the same
+    lines, told apart by field count, and writes the triangles as ``a,b,c``."""
+    rows = graph_text.parse_paths_and_edges(lines)
+    saved = rows.where("kind = 'path'").select("a", "b", "c")
+    edges = rows.where("kind = 'edge'").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    n = _write_counted(delimited(triangles.close_paths(saved, edges), ["a", "b", "c"]), out, "triangles", False)
+    log.info("saved_paths_triangle_job: Triangle=%d", n)
+    return JobResult(_read_ints(lines.sparkSession, out, ["a", "b", "c"]), {"Triangle": n}, {"triangles": out})
+
+
 def replicated_join_counts_job(edges: DataFrame, max_id: int = 40000) -> JobResult:
     """Path and triangle totals of the capped graph with neighbour-set semantics."""
     capped = induced_subgraph(edges, max_id, inclusive=True)
@@ -174,14 +174,14 @@ def replicated_join_counts_job(edges: DataFrame, max_id: int = 40000) -> JobResu
 
 
 def triangle_count_job(
-    edges: DataFrame, max_id: int = 40000, open_paths: bool = False, strategy: str = "auto", adjacency: bool = False
+    edges: DataFrame, max_id: int = 40000, open_paths: bool = False, adjacency: bool = False
 ) -> JobResult:
     """Raw triangle count below an exclusive id cap, logged once."""
     capped = induced_subgraph(edges, max_id, inclusive=False)
     if adjacency:
         counted = triangles.triangle_count_adjacency(capped)
     else:
-        counted = triangles.triangle_count(capped, open_paths=open_paths, strategy=strategy)
+        counted = triangles.triangle_count(capped, open_paths=open_paths)
     value = counted.first()[0]
     log.info("triangle count: %d", value)
     return JobResult(edges.sparkSession.createDataFrame([(int(value),)], "triangles bigint"), {"Triangle": value})
@@ -222,17 +222,15 @@ def pagerank_state_job(lines: DataFrame, out: str, iterations: int = 10, sink_id
     if not _folder_exists(spark, f"{out}/_quarantine/_SUCCESS"):
         write_lines(rank_state_quarantine(lines).select("line"), f"{out}/_quarantine", overwrite=True)
     graph, edges = pr.state_graph(state, sink_id)
-    links = graph.links.select(F.col("src").alias("id"), "dst")
+    links = edges.select(F.col("src").alias("id"), "dst")
+    sink = links.where(F.col("id") == sink_id).withColumn("rank", F.lit(0.0))
 
     def save(i: int, ranks: DataFrame) -> None:
         ranks.write.mode("overwrite").parquet(f"{out}/_ranks/{i}")
         per_link = ranks.select("id", "rank").join(links, "id", "left").select(
             "id", F.coalesce("dst", F.lit(sink_id).cast("bigint")).alias("dst"), "rank"
         )
-        sink_row = spark.range(1).select(
-            F.lit(sink_id).cast("bigint").alias("id"), F.lit(sink_id).cast("bigint").alias("dst"), F.lit(0.0).alias("rank")
-        )
-        write_lines(snapshot_lines(sink_row.unionByName(per_link)), f"{out}/{i}", overwrite=True)
+        write_lines(snapshot_lines(sink.unionByName(per_link)), f"{out}/{i}", overwrite=True)
 
     done = _complete_iterations(spark, out, iterations)
     start = spark.read.parquet(f"{out}/_ranks/{done}").repartition("id") if done else None

@@ -11,18 +11,23 @@ fresh folder under the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.operators import changes, edges as edge_ops, followers, paths, recommend, text, triangles
 from skein.operators import pagerank as pr
+from skein.operators.components import connected_components
 from skein.plans import jobs
 from skein.session import fresh_folder
 from skein.sinks import text as sinks
 from skein.sources import generate, graph_text
+from skein.sources.rank_state import rank_state_quarantine
 from skein.sources.rank_state import read_rank_state as parse_rank_state
-from skein.sources.tables import edges_from_root, read_table
+from skein.sources.tables import edges_from_root, follow_edges, read_table
+
+log = logging.getLogger("skein.queries")
 
 MODULUS = 100
 MAX_ID = 40000
@@ -160,15 +165,15 @@ def two_hop_count_adjacency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def triangles_shuffle(spark: SparkSession, root: str) -> DataFrame:
-    return triangles.triangles_listed(_capped(spark, root, True), open_paths=False, strategy="shuffle")
+    return triangles.triangles_listed(_capped(spark, root, True), open_paths=False)
 
 
 def triangles_open(spark: SparkSession, root: str) -> DataFrame:
-    return triangles.triangles_listed(_capped(spark, root, False), open_paths=True, strategy="auto")
+    return triangles.triangles_listed(_capped(spark, root, False), open_paths=True)
 
 
 def triangles_broadcast(spark: SparkSession, root: str) -> DataFrame:
-    return triangles.triangles_listed(_capped(spark, root, False), open_paths=True, strategy="broadcast")
+    return triangles.triangles_listed(_capped(spark, root, False), open_paths=True)
 
 
 def triangle_count(spark: SparkSession, root: str) -> DataFrame:
@@ -230,7 +235,9 @@ def _state_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_rank_state(spark: SparkSession, root: str) -> DataFrame:
-    return parse_rank_state(_state_lines(spark, root))
+    lines = _state_lines(spark, root)
+    _set_aside(rank_state_quarantine(lines), "read_rank_state")
+    return parse_rank_state(lines)
 
 
 def pagerank_from_state(spark: SparkSession, root: str) -> DataFrame:
@@ -273,16 +280,33 @@ def _edge_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "edge_lines")
 
 
+def _graph_lines(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    return _edge_lines(spark, root).where(F.col("file_name").startswith(kind))
+
+
+def _set_aside(malformed: DataFrame, name: str) -> None:
+    """Writes malformed lines to a fresh folder, for whoever mends the export."""
+    out = fresh_folder(malformed.sparkSession, f"{name}_quarantine")
+    malformed.write.parquet(out)
+    log.info("%s: malformed lines are in %s", name, out)
+
+
 def read_edges(spark: SparkSession, root: str) -> DataFrame:
-    return graph_text.read_edges(_edge_lines(spark, root))
+    lines = _graph_lines(spark, root, graph_text.EDGE_FILES)
+    _set_aside(graph_text.quarantine(lines), "read_edges")
+    return graph_text.parse_edges(lines)
 
 
 def read_nodes(spark: SparkSession, root: str) -> DataFrame:
-    return graph_text.read_nodes(_edge_lines(spark, root))
+    lines = _graph_lines(spark, root, graph_text.NODE_FILES)
+    _set_aside(graph_text.quarantine(lines), "read_nodes")
+    return graph_text.parse_nodes(lines)
 
 
 def read_mixed_graph(spark: SparkSession, root: str) -> DataFrame:
-    return graph_text.read_mixed_graph(_edge_lines(spark, root))
+    lines = _graph_lines(spark, root, graph_text.GRAPH_FILES)
+    _set_aside(graph_text.mixed_graph_quarantine(lines), "read_mixed_graph")
+    return graph_text.parse_mixed_graph(lines)
 
 
 def read_paths_and_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -296,7 +320,9 @@ def edge_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
 # --- change feed -------------------------------------------------------------------
 
 def follow_changes_dedup(spark: SparkSession, root: str) -> DataFrame:
-    return changes.follow_changes_dedup(read_table(spark, root, "follow_changes"))
+    feed = read_table(spark, root, "follow_changes")
+    log.info("follow_changes_dedup: %d replayed rows removed", changes.replayed_rows(feed))
+    return changes.follow_changes_dedup(feed)
 
 
 def follows_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -341,11 +367,11 @@ def write_rank_snapshot(spark: SparkSession, root: str) -> DataFrame:
 # --- jobs ------------------------------------------------------------------------------
 
 def follower_count_job(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.follower_count_job(_edge_lines(spark, root), fresh_folder(spark, "follower_count_job"), MODULUS).frame
+    return jobs.follower_count_job(_graph_lines(spark, root, graph_text.GRAPH_FILES), fresh_folder(spark, "follower_count_job"), MODULUS).frame
 
 
 def follower_count_sorted_job(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.follower_count_sorted_job(_edge_lines(spark, root), fresh_folder(spark, "follower_count_sorted_job"), MODULUS).frame
+    return jobs.follower_count_sorted_job(_graph_lines(spark, root, graph_text.EDGE_FILES), fresh_folder(spark, "follower_count_sorted_job"), MODULUS).frame
 
 
 def follower_count_tuple_job(spark: SparkSession, root: str) -> DataFrame:
@@ -369,20 +395,34 @@ def triangle_shuffle_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.triangle_shuffle_job(_edges(spark, root), f"{base}/paths", f"{base}/triangles", MAX_ID).frame
 
 
+def saved_paths_triangle_job(spark: SparkSession, root: str) -> DataFrame:
+    lines = graph_text.path_and_edge_lines(_edge_lines(spark, root))
+    return jobs.saved_paths_triangle_job(lines, fresh_folder(spark, "saved_paths_triangle_job")).frame
+
+
+def weakly_connected_components(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest user id that each user is linked to, over public and closed-group follows."""
+    follows = _edges(spark, root).unionByName(follow_edges(read_table(spark, root, "closed_follows")))
+    users = _nodes(spark, root).unionByName(follows.select(F.explode(F.array("src", "dst")).alias("id"))).distinct()
+    return users.join(connected_components(follows), "id", "left").select(
+        F.col("id").alias("user_id"), F.coalesce("component", "id").alias("component_id")
+    )
+
+
 def replicated_join_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.replicated_join_counts_job(_edges(spark, root), MAX_ID).frame
 
 
 def triangle_count_rdd_job(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.triangle_count_job(_edges(spark, root), MAX_ID, open_paths=False, strategy="shuffle").frame
+    return jobs.triangle_count_job(_edges(spark, root), MAX_ID, open_paths=False).frame
 
 
 def triangle_count_dataset_job(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.triangle_count_job(_edges(spark, root), MAX_ID, open_paths=True, strategy="auto").frame
+    return jobs.triangle_count_job(_edges(spark, root), MAX_ID, open_paths=True).frame
 
 
 def triangle_count_broadcast_job(spark: SparkSession, root: str) -> DataFrame:
-    return jobs.triangle_count_job(_edges(spark, root), MAX_ID, open_paths=True, strategy="broadcast").frame
+    return jobs.triangle_count_job(_edges(spark, root), MAX_ID, open_paths=True).frame
 
 
 def triangle_count_replicated_rdd_job(spark: SparkSession, root: str) -> DataFrame:

@@ -62,7 +62,8 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def _prefix(col: str, prefix: str) -> Column:
-    return F.col(col).startswith(prefix)
+    """Does the path name such a file, from its start or below any folder?"""
+    return F.col(col).startswith(prefix) | F.col(col).contains(f"/{prefix}")
 
 
 def _parsed(lines: DataFrame) -> DataFrame:
@@ -127,19 +128,13 @@ def split_mixed_graph(mixed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def read_mixed_graph_files(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
-    """Nodes and edges from one folder of text files told apart by field count."""
-    lines = read_text_lines(spark, path).withColumn("file_name", F.lit(GRAPH_FILES))
-    return split_mixed_graph(read_mixed_graph(lines))
-
-
-def read_mixed_graph(lines: DataFrame) -> DataFrame:
-    """``(kind, src, dst)`` for all ``graph/*`` files, told apart by field count.
+def parse_mixed_graph(lines: DataFrame) -> DataFrame:
+    """``(kind, src, dst)`` of valid lines, told apart by field count, whatever the file.
 
     One field is a node (``kind='node'``, ``dst`` null); two fields are an
     edge.  Other field counts and invalid fields are malformed and dropped.
     """
-    parsed = _parsed(lines.where(_prefix("file_name", GRAPH_FILES)))
+    parsed = _parsed(lines)
     n = F.size("fields")
     return parsed.where(F.col("values").isNotNull() & n.isin(1, 2)).select(
         F.when(n == 1, F.lit("node")).otherwise(F.lit("edge")).alias("kind"),
@@ -148,14 +143,29 @@ def read_mixed_graph(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_paths_and_edges(lines: DataFrame) -> DataFrame:
-    """``(kind, a, b, c)`` from saved path files ``paths/*`` and edge files together.
+def mixed_graph_quarantine(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` of lines that are neither a node nor an edge."""
+    ok = F.size("fields").isin(1, 2) & F.col("values").isNotNull()
+    return _parsed(lines).where(~ok).select("file_name", "line_no", "line")
+
+
+def read_mixed_graph_files(spark: SparkSession, path: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """Nodes and edges from one folder of text files told apart by field count."""
+    return split_mixed_graph(parse_mixed_graph(read_text_lines(spark, path)))
+
+
+def read_mixed_graph(lines: DataFrame) -> DataFrame:
+    """``parse_mixed_graph`` of the lines of all files ``graph/*``."""
+    return parse_mixed_graph(lines.where(_prefix("file_name", GRAPH_FILES)))
+
+
+def parse_paths_and_edges(lines: DataFrame) -> DataFrame:
+    """``(kind, a, b, c)`` of valid lines, whatever the file.
 
     Three fields make a path, two an edge (``c`` null); anything else, or
     any invalid field, is dropped.
     """
-    wanted = _prefix("file_name", PATH_FILES) | _prefix("file_name", EDGE_FILES)
-    parsed = _parsed(lines.where(wanted))
+    parsed = _parsed(lines)
     n = F.size("fields")
     return parsed.where(F.col("values").isNotNull() & n.isin(2, 3)).select(
         F.when(n == 3, F.lit("path")).otherwise(F.lit("edge")).alias("kind"),
@@ -165,24 +175,39 @@ def read_paths_and_edges(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_paths_and_edges_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``parse_paths_and_edges`` of the text files under ``path``."""
+    return parse_paths_and_edges(read_text_lines(spark, path))
+
+
+def path_and_edge_lines(lines: DataFrame) -> DataFrame:
+    """The lines of saved path files ``paths/*`` and of edge files."""
+    return lines.where(_prefix("file_name", PATH_FILES) | _prefix("file_name", EDGE_FILES))
+
+
+def read_paths_and_edges(lines: DataFrame) -> DataFrame:
+    """``parse_paths_and_edges`` of ``path_and_edge_lines``."""
+    return parse_paths_and_edges(path_and_edge_lines(lines))
+
+
 def expected_field_count() -> Column:
     """Fields a line must have for its file kind, null for other files."""
-    name = F.col("file_name")
     return (
-        F.when(name.startswith(EDGE_FILES), F.lit(2))
-        .when(name.startswith(NODE_FILES), F.lit(1))
-        .when(name.startswith(PATH_FILES), F.lit(3))
+        F.when(_prefix("file_name", EDGE_FILES), F.lit(2))
+        .when(_prefix("file_name", NODE_FILES), F.lit(1))
+        .when(_prefix("file_name", PATH_FILES), F.lit(3))
     )
 
 
-def quarantine(lines: DataFrame) -> DataFrame:
+def quarantine(lines: DataFrame, fields: int | None = None) -> DataFrame:
     """Every line that breaks its file kind's rule, with a short reason.
 
-    Edge files need two fields, node files one and path files three; each
-    field must be a strict signed 64-bit integer.  Lines of other files are
-    not judged.  The original line, ``\\r`` included, is kept for reporting.
+    Edge files need two fields, node files one and path files three; with
+    ``fields`` all lines need that many.  Each field must be a strict signed
+    64-bit integer.  Lines of other files are not judged.  The original line,
+    ``\\r`` included, is kept for reporting.
     """
-    parsed = _parsed(lines).withColumn("want", expected_field_count())
+    parsed = _parsed(lines).withColumn("want", F.lit(fields) if fields else expected_field_count())
     stripped = strip_trailing_cr(F.col("line"))
     reason = (
         F.when(stripped == "", F.lit("empty line"))

@@ -1,6 +1,5 @@
 """Exact counts on small hand-built graphs with duplicates, self-loops and
-mutual edges; the three triangle semantics must be told apart and every
-join strategy must give the same rows."""
+mutual edges; the three triangle semantics must be told apart."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from skein.operators import edges as E
 from skein.operators import followers as FO
 from skein.operators import paths as P
 from skein.operators import triangles as T
+from skein.operators.components import connected_components
 
 GRAPHS = {
     "sample": [(1, 2), (2, 3), (3, 1), (5, 1), (6, 1), (7, 1), (5, 3), (8, 9)],
@@ -48,12 +48,33 @@ def test_path_and_triangle_counts(spark, name):
     assert P.two_hop_count(e).first()[0] == got[0]
 
 
-@pytest.mark.parametrize("name", sorted(GRAPHS))
 @pytest.mark.parametrize("open_paths", [False, True])
-def test_strategies_list_the_same_rows(spark, name, open_paths):
-    e = graph(spark, GRAPHS[name])
-    bags = [sorted(T.triangles_listed(e, open_paths, s).collect()) for s in ("auto", "shuffle", "broadcast")]
-    assert bags[0] == bags[1] == bags[2]
+def test_listed_triangles_equal_all_triples(spark, open_paths):
+    rows = [r for g in GRAPHS.values() for r in g] + [(3, 3), (3, 3), (2, 1), (3, 2)]
+    triples = sorted((a, b, c) for a, b in rows for b2, c in rows if b == b2 and not (open_paths and a == c) for c2, a2 in rows if (c, a) == (c2, a2))
+    e = graph(spark, rows)
+    assert sorted(map(tuple, T.triangles_listed(e, open_paths).collect())) == triples
+    assert T.triangle_count(e, open_paths).first()[0] == len(triples)
+
+
+def test_rows_repeat_beyond_one_array(spark):
+    rows = spark.createDataFrame([(1, 2_500_001), (2, 0), (3, 1)], "a long, times long")
+    assert {r.a: r["count"] for r in T._repeated(rows, "times").groupBy("a").count().collect()} == {1: 2_500_001, 3: 1}
+
+
+def test_stated_triangle_error_holds_over_seeds(spark):
+    # many cycles share the edge 1 -> 2
+    e = graph(spark, [(1, 2)] + [r for i in range(3, 63) for r in ((2, i), (i, 1))])
+    runs = [T.approx_triangle_count(e, seed=s).first() for s in range(12)]
+    off = [abs(r.estimate - 60) for r in runs]
+    assert sum(o <= 3 * max(r.std_error, 60) for o, r in zip(off, runs)) == len(runs)
+    assert max(r.std_error for r in runs) > 80
+
+
+def test_components(spark):
+    e = graph(spark, [(i, i + 1) for i in range(40)] + [(90, 80), (80, 90), (70, 70), (85, 90), (None, 3)])
+    got = {r.id: r.component for r in connected_components(e).collect()}
+    assert got == {i: 0 for i in range(41)} | {80: 80, 85: 80, 90: 80}
 
 
 def test_caps(spark):
@@ -115,3 +136,25 @@ def test_hot_key_salting_keeps_every_path(spark):
     assert sorted(map(tuple, listed.collect())) == brute
     assert P.two_hop_count(e).first()[0] == len(brute)
     assert listed.where(F.col("b") == 100).count() == sum(1 for t in brute if t[1] == 100)
+
+
+def test_components_of_all_users(spark, data_dir):
+    from skein.plans.queries import weakly_connected_components
+    from skein.sources.tables import read_table
+
+    root = f"{data_dir}/odd"
+    got = {r.user_id: r.component_id for r in weakly_connected_components(spark, root).collect()}
+    rows = [tuple(r) for t in ("follows", "closed_follows") for r in read_table(spark, root, t).select("follower_id", "followee_id").collect()]
+    near: dict[int, set[int]] = {u: set() for u in got}
+    for a, b in rows:
+        near[a].add(b)
+        near[b].add(a)
+    seen: dict[int, int] = {}
+    for start in sorted(near):
+        todo = [start]
+        while todo:
+            at = todo.pop()
+            if at not in seen:
+                seen[at] = start
+                todo += near[at]
+    assert got == seen

@@ -72,3 +72,17 @@ def test_state_job_resumes(spark):
     assert got.keys() == full.keys() and len(first) == len(full)
     for k in full:
         assert abs(got[k] - full[k]) < 1e-15
+
+
+def test_saved_state_keeps_repeated_links(spark):
+    # page 1 links twice to page 2 and once to page 3
+    lines = spark.createDataFrame(
+        [("s", f"{a} {b} 0.3333333333") for a, b in [(1, 2), (1, 2), (1, 3), (2, 1), (3, 1)]], "file_name string, line string"
+    )
+    out = fresh_folder(spark, "state-repeats")
+    two = {r.id: r.rank for r in jobs.pagerank_state_job(lines, f"{out}/a", 2).frame.collect()}
+    jobs.pagerank_state_job(lines, f"{out}/b", 1)
+    saved = spark.read.text(f"{out}/b/1").select(F.lit("s").alias("file_name"), F.col("value").alias("line"))
+    assert saved.count() == 5
+    again = {r.id: r.rank for r in jobs.pagerank_state_job(saved, f"{out}/c", 1).frame.collect()}
+    assert two.keys() == again.keys() and all(abs(two[i] - again[i]) < 1e-9 for i in two)

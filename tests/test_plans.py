@@ -1,10 +1,10 @@
-"""Plan shape checks: the degree-product count has no join, the broadcast
-strategy broadcasts, filters reach the scan, and no plan calls Python."""
+"""Plan shape checks: the degree-product count has no join, PageRank
+leaves its links in place, filters reach the scan, and no plan calls Python."""
 
 import os
 
 from skein.operators import paths as P
-from skein.operators import triangles as T
+from skein.operators import pagerank
 from skein.operators.edges import induced_subgraph
 from skein.plans import queries
 from skein.sources.tables import edges_from_root
@@ -19,10 +19,15 @@ def test_count_without_join(spark, data_dir):
     assert "Join" not in text
 
 
-def test_broadcast_strategy_broadcasts(spark, data_dir):
-    e = induced_subgraph(edges_from_root(spark, f"{data_dir}/sf0.001"), 40000, inclusive=False)
-    text = plan(T.triangles_listed(e, open_paths=True, strategy="broadcast"))
-    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+def test_rank_links_stay_in_place(spark, data_dir):
+    graph = pagerank.graph_from_edges(edges_from_root(spark, f"{data_dir}/sf0.001"))
+    ranks = pagerank.step(graph, graph.pages).checkpoint()
+    second = pagerank.step(graph, ranks.drop("prev"))
+    nodes = plan(second).splitlines()
+    links = [i for i, line in enumerate(nodes) if "ExistingRDD" in line and "[src#" in line]
+    assert len(links) == 1
+    join = max(i for i in range(links[0]) if "Join" in nodes[i])
+    assert not any("Exchange" in line for line in nodes[join : links[0]]), nodes[join : links[0] + 1]
 
 
 def test_cap_reaches_parquet_scan(spark, data_dir):

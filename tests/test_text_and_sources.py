@@ -144,3 +144,38 @@ def test_path_readers(spark):
     from skein.sources.rank_state import read_rank_state_files
 
     assert sorted(map(tuple, read_rank_state_files(spark, f"{base}/state").collect())) == [(0, 0, 0.0), (1, 0, 0.5), (2, 1, 0.25)]
+
+
+def test_jobs_on_text_folders(spark):
+    import os
+
+    from skein.plans import jobs
+
+    base = fresh_folder(spark, "folder-jobs").removeprefix("file:")
+    os.makedirs(f"{base}/in")
+    # made-up export with one bad line
+    with open(f"{base}/in/part-0", "w") as fh:
+        fh.write("100\n200\n1,100\n2,100\nx,1\n")
+    with open(f"{base}/in/part-1", "w") as fh:
+        fh.write("7,8,9\n9,7\n9,7\n")
+    lines = G.read_text_lines(spark, f"{base}/in/part-0")
+    job = jobs.follower_count_job(lines, f"{base}/counts")
+    assert sorted(map(tuple, job.frame.collect())) == [(100, 2), (200, 0)] and job.metrics["malformed_lines"] == 1
+    job = jobs.follower_count_sorted_job(lines, f"{base}/sorted")
+    assert [tuple(r) for r in job.frame.collect()] == [(100, 2)] and job.metrics["malformed_lines"] == 3
+    job = jobs.saved_paths_triangle_job(G.read_text_lines(spark, f"{base}/in/part-1"), f"{base}/triangles")
+    assert sorted(map(tuple, job.frame.collect())) == [(7, 8, 9)] * 2 and job.metrics["Triangle"] == 2
+
+
+def test_state_of_another_time_zone_and_sketches(spark, data_dir):
+    from skein.plans import queries
+
+    root = f"{data_dir}/sf0.01"
+    counts = []
+    for zone in ("America/New_York", "UTC"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        counts.append(queries.follows_as_of(spark, root).count())
+    assert counts[0] == counts[1]
+    exact = queries._edges(spark, root).groupBy(F.col("dst").alias("user_id")).agg(F.count_distinct("src").alias("n"))
+    off = queries.approx_distinct_followers(spark, root).join(exact, "user_id").where(F.abs(F.col("followers_estimate") - F.col("n")) > 0.05 * F.col("n"))
+    assert off.count() == 0
