@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 from skein.session import checkpoint_root
 
 
-def _link_to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
+#: Few links are dealt to few tasks, whatever the number of shuffle partitions.
+LINKS_PER_TASK = 200_000
+
+
+def _link_to_smallest(links: DataFrame, larger_only: bool, tasks: int) -> DataFrame:
     """Replace each link ``(a, b)`` by one from ``b`` to the smallest vertex beside ``a``."""
     smallest = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-    moved = links.join(smallest, "a")
+    moved = links.join(smallest, "a").coalesce(tasks)
     if larger_only:
-        moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
-    else:
-        moved = moved.where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b")).unionByName(
-            smallest.select("a", F.col("root").alias("b"))
-        )
-    return moved.distinct()
+        return moved.where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+    own = smallest.select("a", F.col("root").alias("b")).coalesce(tasks)
+    return moved.where("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b")).unionByName(own).distinct().coalesce(tasks)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -50,7 +51,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if seen == state or seen[0] == 0:
             break
         state = seen
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        links = _link_to_smallest(_link_to_smallest(both, larger_only=True), larger_only=False).checkpoint()
+        tasks = 1 + seen[0] // LINKS_PER_TASK
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
+        links = _link_to_smallest(_link_to_smallest(both, True, tasks), False, tasks).checkpoint()
     roots = links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
