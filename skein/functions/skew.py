@@ -15,6 +15,8 @@ size bound that makes broadcasting the hot-key table safe.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from pyspark.sql import types as T
 
 SALT = "_salt"
 SALTS = "_salts"
+ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -98,3 +101,55 @@ def salted_join(
     ).drop(SALTS)
     cond: Column = (left[spread_key] == right[copied_key]) & (left[SALT] == right[SALT])
     return left.join(right, cond, how).drop(left[SALT]).drop(right[SALT])
+
+
+def spread_rows(rows: DataFrame, key: str, by: str, salts: DataFrame) -> DataFrame:
+    """Deals the rows of a hot ``key`` over its buckets by a hash of column ``by``."""
+    bucket = F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(by), F.col(SALTS)).cast("int"))
+    return _salts_for(rows, key, salts, "id").withColumn(SALT, bucket).drop(SALTS)
+
+
+def copied_rows(rows: DataFrame, salts: DataFrame) -> DataFrame:
+    """Copies the row of a hot ``id`` into each of its buckets."""
+    buckets = F.sequence(F.lit(0), F.coalesce(F.col(SALTS), F.lit(1)) - 1)
+    return _salts_for(rows, "id", salts, "id").withColumn(SALT, F.explode(buckets)).drop(SALTS)
+
+
+@contextmanager
+def _partitioning_kept(spark: SparkSession) -> Iterator[None]:
+    """A checkpoint written without adaptive execution still knows how it is partitioned, so joins on its key leave it in place."""
+    before = spark.conf.get(ADAPTIVE)
+    spark.conf.set(ADAPTIVE, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(ADAPTIVE, before)
+
+
+class PlacedLinks:
+    """Links ``(src, dst, ...)`` that stay where they are while values of their sources travel to them.
+
+    For loops that send a value along every link in each round.  The links are
+    partitioned by source and bucket once, in the shared checkpoint folder.
+    """
+
+    def __init__(self, spread: DataFrame, salts: DataFrame, partitions: int | None = None):
+        """``spread`` has gone through ``spread_rows`` with the same ``salts``."""
+        spark = spread.sparkSession
+        parts = partitions or shuffle_partitions(spark)
+        self.salts = salts
+        with _partitioning_kept(spark):
+            self.rows = spread.repartition(parts, "src", SALT).checkpoint(eager=True)
+
+    @classmethod
+    def of(cls, links: DataFrame) -> PlacedLinks:
+        """Places plain ``(src, dst)`` links; sources with many of them are split."""
+        sizes = links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("n"))
+        salts = hot_key_salts(sizes, "id", "n")
+        return cls(spread_rows(links, "src", "dst", salts), salts)
+
+    def with_values(self, values: DataFrame) -> DataFrame:
+        """The links whose source is in ``values`` ``(id, ...)``, with its other columns."""
+        copied = copied_rows(values, self.salts)
+        matches = (self.rows["src"] == copied["id"]) & (self.rows[SALT] == copied[SALT])
+        return self.rows.join(copied, matches).drop("id", SALT)

@@ -18,55 +18,24 @@ folder, so the loop keeps a constant-size plan and survives executor loss.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.functions.skew import SALT, SALTS, hot_key_salts, shuffle_partitions
+from skein.functions.skew import SALT, PlacedLinks, copied_rows, hot_key_salts, shuffle_partitions, spread_rows
 from skein.session import checkpoint_root
 
 DAMPING = 0.85
-ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 class RankGraph:
     """Pages, start ranks and weighted links ready for iteration."""
 
-    def __init__(self, pages: DataFrame, links: DataFrame, n_pages: int, salts: DataFrame):
+    def __init__(self, pages: DataFrame, links: PlacedLinks, n_pages: int):
         self.pages = pages  # (id, dangling, rank)
-        self.links = links  # (src, _salt, dst, w)
+        self.links = links  # (src, dst, w)
         self.n_pages = n_pages
-        self.salts = salts  # (id, _salts)
-
-
-@contextmanager
-def _partitioning_kept(spark: SparkSession) -> Iterator[None]:
-    """A checkpoint written without adaptive execution still knows how it is partitioned, so joins on its key leave it in place."""
-    before = spark.conf.get(ADAPTIVE)
-    spark.conf.set(ADAPTIVE, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(ADAPTIVE, before)
-
-
-def _with_salts(rows: DataFrame, key: str, salts: DataFrame) -> DataFrame:
-    lookup = F.broadcast(salts.withColumnRenamed("id", "_hot"))
-    return rows.join(lookup, F.col(key) == F.col("_hot"), "left").drop("_hot")
-
-
-def _spread(links: DataFrame, salts: DataFrame) -> DataFrame:
-    """Deals the links of a hot source over its buckets."""
-    bucket = F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64("dst"), F.col(SALTS)).cast("int"))
-    return _with_salts(links, "src", salts).withColumn(SALT, bucket).drop(SALTS)
-
-
-def _copied(rows: DataFrame, salts: DataFrame) -> DataFrame:
-    """Copies the row of a hot ``id`` into each of its buckets."""
-    buckets = F.sequence(F.lit(0), F.coalesce(F.col(SALTS), F.lit(1)) - 1)
-    return _with_salts(rows, "id", salts).withColumn(SALT, F.explode(buckets)).drop(SALTS)
 
 
 def prepare(
@@ -86,12 +55,10 @@ def prepare(
     mult = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
     outdeg = mult.groupBy(F.col("src").alias("id")).agg(F.sum("m").alias("outdeg"), F.count("*").alias("n")).checkpoint(eager=True)
     salts = hot_key_salts(outdeg, "id", "n", parts)
-    weighted = _spread(mult, salts).join(
-        _copied(outdeg.select(F.col("id"), "outdeg"), salts).withColumnRenamed("id", "src"), ["src", SALT]
+    weighted = spread_rows(mult, "src", "dst", salts).join(
+        copied_rows(outdeg.select("id", "outdeg"), salts).withColumnRenamed("id", "src"), ["src", SALT]
     )
-    weighted = weighted.select("src", SALT, "dst", (F.col("m") / F.col("outdeg")).alias("w"))
-    with _partitioning_kept(spark):
-        salted = weighted.repartition(parts, "src", SALT).checkpoint(eager=True)
+    placed = PlacedLinks(weighted.select("src", SALT, "dst", (F.col("m") / F.col("outdeg")).alias("w")), salts, parts)
     marked = (
         pages.join(outdeg, "id", "left")
         .select("id", F.col("outdeg").isNull().alias("dangling"), F.col("rank").cast("double").alias("rank"))
@@ -99,15 +66,12 @@ def prepare(
         .checkpoint(eager=True)
     )
     n = marked.count()
-    return RankGraph(marked, salted, n, salts)
+    return RankGraph(marked, placed, n)
 
 
 def _received(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """``(id, mass)`` for pages with at least one in-link."""
-    copied = _copied(ranks.select("id", "rank"), graph.salts)
-    sent = graph.links.join(
-        copied, (graph.links["src"] == copied["id"]) & (graph.links[SALT] == copied[SALT])
-    ).select("dst", (F.col("rank") * F.col("w")).alias("part"))
+    sent = graph.links.with_values(ranks.select("id", "rank")).select("dst", (F.col("rank") * F.col("w")).alias("part"))
     return sent.groupBy(F.col("dst").alias("id")).agg(F.sum("part").alias("mass"))
 
 
@@ -125,20 +89,21 @@ def dangling_total(ranks: DataFrame) -> float:
     return ranks.where(F.col("dangling")).agg(F.sum("rank")).first()[0] or 0.0
 
 
-def step(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
+def step(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING, seed: int | None = None) -> DataFrame:
     """One damped update as a lazy plan: ``(id, dangling, rank, prev)``.
 
     ``D`` is a scalar subquery over the previous ranks, so an iteration is a
-    single job; ``prev`` keeps the old rank for convergence tests.
+    single job; ``prev`` keeps the old rank for convergence tests.  Restarts
+    and dangling mass go to all pages evenly, or to ``seed`` alone.
     """
-    n = graph.n_pages
+    share = F.lit(1.0 / graph.n_pages if graph.n_pages else 0.0) if seed is None else (F.col("id") == seed).cast("double")
     mass_d = F.coalesce(ranks.where(F.col("dangling")).agg(F.sum("rank")).scalar(), F.lit(0.0))
     received = _received(graph, ranks)
     mass = F.coalesce(F.col("mass"), F.lit(0.0))
     return ranks.select("id", "dangling", F.col("rank").alias("prev")).join(received, "id", "left").select(
         "id",
         "dangling",
-        (F.lit((1.0 - damping) / n) + F.lit(damping) * (mass + mass_d / F.lit(float(n)))).alias("rank"),
+        (F.lit(1.0 - damping) * share + F.lit(damping) * (mass + mass_d * share)).alias("rank"),
         "prev",
     )
 
@@ -151,6 +116,7 @@ def iterate(
     on_iteration: Callable[[int, DataFrame], None] | None = None,
     start: DataFrame | None = None,
     first_iteration: int = 1,
+    seed: int | None = None,
 ) -> tuple[DataFrame, float, int]:
     """Runs up to ``iterations`` steps; returns ``(ranks, last D, steps done)``.
 
@@ -164,7 +130,7 @@ def iterate(
     for i in range(first_iteration, first_iteration + iterations):
         if i == first_iteration + iterations - 1:
             last_d = dangling_total(ranks)
-        new = step(graph, ranks, damping).checkpoint(eager=True)
+        new = step(graph, ranks, damping, seed).checkpoint(eager=True)
         done += 1
         if on_iteration is not None:
             on_iteration(i, new.drop("prev"))
@@ -230,6 +196,34 @@ def pagerank_until_converged(
     return ranks.select("id", "rank")
 
 
+def personalized_pagerank(
+    edges: DataFrame, seed: int | None = None, iterations: int = 10, damping: float = DAMPING
+) -> DataFrame:
+    """``(id, rank)``: how close every user is to ``seed``, by default the smallest source.
+
+    All rank starts at the seed, and restarts and dangling mass return there;
+    users out of its reach have rank 0.  A seed without any edge is an error.
+    """
+    ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    if seed is None:
+        seed = edges.agg(F.min("src")).first()[0]
+        if seed is None:
+            return ids.select("id", F.lit(0.0).alias("rank"))
+    elif ids.where(F.col("id") == seed).isEmpty():
+        raise ValueError(f"user {seed} has no edge")
+    graph = prepare(ids.select("id", (F.col("id") == seed).cast("double").alias("rank")), edges.select("src", "dst"))
+    ranks, _, _ = iterate(graph, iterations, damping, seed=seed)
+    return ranks.select("id", "rank")
+
+
+def pagerank_over(pages: DataFrame, edges: DataFrame, iterations: int = 10, damping: float = DAMPING) -> DataFrame:
+    """``(id, rank)`` for the given distinct ``(id)``, which may include pages without any link."""
+    n = pages.count()
+    graph = prepare(pages.select("id", F.lit(1.0 / n if n else 0.0).alias("rank")), edges.select("src", "dst"))
+    ranks, _, _ = iterate(graph, iterations, damping)
+    return ranks.select("id", "rank")
+
+
 def rank_contributions(edges: DataFrame) -> DataFrame:
     """``(id, mass)`` received in the first step from uniform ranks."""
     graph = graph_from_edges(edges)

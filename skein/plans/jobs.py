@@ -10,9 +10,11 @@ the folders it wrote.  Metrics that count written rows are gathered with
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from skein.operators import changes as changes_ops
 from skein.operators import followers, paths, text, triangles
 from skein.operators import pagerank as pr
 from skein.operators.edges import induced_subgraph
+from skein.operators.prediction import predicted_follows
 from skein.sinks.text import (
     delimited,
     snapshot_lines,
@@ -30,6 +33,7 @@ from skein.sinks.text import (
 from skein.sources import graph_text
 from skein.sources.generate import chain_graph, chain_state_lines
 from skein.sources.rank_state import rank_state_quarantine, read_rank_state
+from skein.sources.tables import follow_edges
 
 log = logging.getLogger("skein.jobs")
 
@@ -252,3 +256,36 @@ def upsert_follows_job(follows: DataFrame, changes: DataFrame, out: str) -> JobR
     merged = changes_ops.follows_upsert(follows, changes)
     merged.write.mode("errorifexists").parquet(out)
     return JobResult(follows.sparkSession.read.parquet(out), {}, {"follows": out})
+
+
+def graph_refresh_job(follows: DataFrame, changes: DataFrame, out: str, iterations: int = 10) -> JobResult:
+    """Publishes the follow pairs with the feed applied, and compares every user before and after.
+
+    The new pairs are written to ``out`` as a follow table; applying the same
+    feed to it again changes nothing.  Users are all ids of both inputs, also
+    those whose last follow is gone.
+    """
+    published = upsert_follows_job(follows, changes, out).frame
+    seen = follows.select(*changes_ops.PAIR).unionByName(changes.select(*changes_ops.PAIR))
+    users = seen.select(F.explode(F.array(*changes_ops.PAIR)).alias("id")).distinct()
+    report = users
+    for when, table in (("before", follows), ("after", published)):
+        pairs = follow_edges(table).distinct()
+        counts = pairs.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias(f"followers_{when}"))
+        ranks = pr.pagerank_over(users, pairs, iterations).withColumnRenamed("rank", f"rank_{when}")
+        report = report.join(counts, "id", "left").join(ranks, "id").fillna(0, [f"followers_{when}"])
+    columns = ["followers_before", "followers_after", "rank_before", "rank_after"]
+    return JobResult(report.select(F.col("id").alias("user_id"), *columns), {}, {"follows": out})
+
+
+def follow_prediction_job(follows: DataFrame, date: dt.datetime, out: str) -> JobResult:
+    """Scores the follows from ``date`` on against pairs that never came about, by a model of older ones.
+
+    Reports how likely a real follow outscores one that never was, ties counting half.
+    """
+    predicted_follows(follows, date).write.parquet(out)
+    scored = follows.sparkSession.read.parquet(out)
+    judge = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0)
+    probability = judge.evaluate(scored.withColumn("label", F.col("label").cast("double"))) if not scored.isEmpty() else float("nan")
+    log.info("follow_prediction_job: a follow outscores a pair without one with probability %.3f", probability)
+    return JobResult(scored, {"outscored": probability}, {"scores": out})

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from skein.operators import changes, edges as edge_ops, followers, paths, recommend, text, triangles
 from skein.operators import pagerank as pr
 from skein.operators.components import connected_components
+from skein.operators.cores import core_numbers
+from skein.operators.separation import degrees_of_separation as separation
+from skein.operators.timelines import home_timelines
 from skein.plans import jobs
 from skein.session import fresh_folder
 from skein.sinks import text as sinks
@@ -32,6 +35,7 @@ log = logging.getLogger("skein.queries")
 MODULUS = 100
 MAX_ID = 40000
 AS_OF = dt.datetime(2026, 10, 1)
+PREDICTED_FROM = dt.datetime(2026, 1, 1)
 
 
 def _edges(spark: SparkSession, root: str) -> DataFrame:
@@ -230,6 +234,10 @@ def top_ranked_users(spark: SparkSession, root: str) -> DataFrame:
     return pr.top_ranked(pr.pagerank(_edges(spark, root), 10), _users(spark, root), 100)
 
 
+def personalized_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return pr.personalized_pagerank(_edges(spark, root))
+
+
 def _state_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "rank_state")
 
@@ -409,6 +417,27 @@ def weakly_connected_components(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def k_core_decomposition(spark: SparkSession, root: str) -> DataFrame:
+    return core_numbers(_edges(spark, root)).withColumnRenamed("id", "user_id")
+
+
+def degrees_of_separation(spark: SparkSession, root: str) -> DataFrame:
+    return separation(_edges(spark, root))
+
+
+def home_timelines_job(spark: SparkSession, root: str) -> DataFrame:
+    return home_timelines(_edges(spark, root), _posts(spark, root))
+
+
+def graph_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    follows, feed = read_table(spark, root, "follows"), read_table(spark, root, "follow_changes")
+    return jobs.graph_refresh_job(follows, feed, fresh_folder(spark, "graph_refresh_job")).frame
+
+
+def follow_prediction_job(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.follow_prediction_job(read_table(spark, root, "follows"), PREDICTED_FROM, fresh_folder(spark, "follow_prediction_job")).frame
+
+
 def replicated_join_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.replicated_join_counts_job(_edges(spark, root), MAX_ID).frame
 
