@@ -1,33 +1,22 @@
-"""Streaming queries over the test tables.
+"""Streaming queries over a folder of tables.
 
-The tables are single Parquet files; a stream needs files that land over
-time.  ``stage`` rewrites a table into a landing folder as several files
-ordered by an arrival column and stamps their modification times in that
-order, so a file stream reads them oldest first, one per micro-batch.
+A table is replayed as a stream: its rows land file by file in the order they
+arrived, and each job below consumes what has landed.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.session import fresh_folder
 from skein.sources.tables import read_table
 from skein.streaming import jobs
-
-FILES = 6
+from skein.streaming.common import replay
 
 
-def stage(spark: SparkSession, root: str, table: str, order_col: str, files: int = FILES) -> str:
+def _landed(spark: SparkSession, root: str, table: str, order: str) -> str:
     landing = fresh_folder(spark, f"landing-{table}")
-    df = read_table(spark, root, table)
-    df.repartitionByRange(files, order_col).sortWithinPartitions(order_col).write.parquet(landing)
-    local = landing.removeprefix("file:")
-    parts = sorted(p for p in os.listdir(local) if p.startswith("part-"))
-    base = 1_700_000_000
-    for i, name in enumerate(parts):
-        os.utime(os.path.join(local, name), (base + i, base + i))
+    replay(read_table(spark, root, table), order, landing)
     return landing
 
 
@@ -37,35 +26,35 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def streaming_follower_counts(spark: SparkSession, root: str) -> DataFrame:
-    landing = stage(spark, root, "follows", "ingested_at")
+    landing = _landed(spark, root, "follows", "ingested_at")
     out, ckpt = _folders(spark, "streaming_follower_counts")
     jobs.start_follower_counts(spark, landing, out, ckpt)
     return jobs.follower_counts_result(spark, out)
 
 
 def streaming_word_count(spark: SparkSession, root: str) -> DataFrame:
-    landing = stage(spark, root, "posts", "created_at")
+    landing = _landed(spark, root, "posts", "created_at")
     out, ckpt = _folders(spark, "streaming_word_count")
     jobs.start_word_count(spark, landing, out, ckpt)
     return jobs.word_count_result(spark, out)
 
 
 def daily_follow_counts_stream(spark: SparkSession, root: str) -> DataFrame:
-    landing = stage(spark, root, "follows", "ingested_at")
+    landing = _landed(spark, root, "follows", "ingested_at")
     out, ckpt = _folders(spark, "daily_follow_counts_stream")
     jobs.start_daily_follow_counts(spark, landing, out, ckpt)
     return jobs.daily_follow_counts_result(spark, out)
 
 
 def windowed_follow_counts_watermark(spark: SparkSession, root: str) -> DataFrame:
-    landing = stage(spark, root, "follows", "ingested_at")
+    landing = _landed(spark, root, "follows", "ingested_at")
     out, ckpt = _folders(spark, "windowed_follow_counts_watermark")
     jobs.start_windowed_follow_counts(spark, landing, out, ckpt)
     return jobs.windowed_follow_counts_result(spark, out)
 
 
 def incremental_follower_counts(spark: SparkSession, root: str) -> DataFrame:
-    landing = stage(spark, root, "follow_changes", "arrived_at")
+    landing = _landed(spark, root, "follow_changes", "arrived_at")
     out, ckpt = _folders(spark, "incremental_follower_counts")
     jobs.start_change_winners(spark, landing, out, ckpt)
     return jobs.incremental_follower_counts_result(spark, read_table(spark, root, "follows"), out)
