@@ -103,6 +103,27 @@ def salted_join(
     return left.join(right, cond, how).drop(left[SALT]).drop(right[SALT])
 
 
+def grid_join(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_by: str, right_by: str, salts: DataFrame
+) -> DataFrame:
+    """Inner equi-join that splits the hot keys of both sides; ``salts`` is ``(id, _salts)``.
+
+    A hot key gets a square of at least ``_salts`` buckets.  A left row goes to
+    all buckets of one row of the square and a right row to all of one column,
+    so each pair meets once, and neither side's rows of a key stay together.
+    """
+
+    def dealt(rows: DataFrame, key: str, by: str, own: str, other: str) -> DataFrame:
+        side = F.coalesce(F.ceil(F.sqrt(SALTS)), F.lit(1)).cast("int")
+        keyed = _salts_for(rows, key, salts, "id").withColumn(own, F.pmod(F.xxhash64(by), side).cast("int"))
+        return keyed.withColumn(other, F.explode(F.sequence(F.lit(0), side - 1))).drop(SALTS)
+
+    ours = dealt(left, left_key, left_by, "_row", "_column")
+    theirs = dealt(right, right_key, right_by, "_in_column", "_in_row")
+    same = (F.col(left_key) == F.col(right_key)) & (F.col("_row") == F.col("_in_row")) & (F.col("_column") == F.col("_in_column"))
+    return ours.join(theirs, same).drop("_row", "_column", "_in_row", "_in_column")
+
+
 def spread_rows(rows: DataFrame, key: str, by: str, salts: DataFrame) -> DataFrame:
     """Deals the rows of a hot ``key`` over its buckets by a hash of column ``by``."""
     bucket = F.when(F.col(SALTS).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(by), F.col(SALTS)).cast("int"))
