@@ -78,13 +78,3 @@ def follows_upsert(follows: DataFrame, changes: DataFrame) -> DataFrame:
 def follows_as_of(follows: DataFrame, changes: DataFrame, as_of: dt.datetime) -> DataFrame:
     """``(follower_id, followee_id)``: pairs present at ``as_of``."""
     return _merged(follows, changes, as_of).select(*PAIR)
-
-
-def current_follower_counts(pairs: DataFrame, followees: DataFrame) -> DataFrame:
-    """``(user_id, followers)`` over present pairs, 0 for every id in ``followees``
-    (a one-column DataFrame of candidate followee ids) with no present pair."""
-    counts = pairs.groupBy(F.col("followee_id").alias("user_id")).agg(F.count(F.lit(1)).alias("followers"))
-    ids = followees.select(F.col("followee_id").alias("user_id")).distinct()
-    return ids.join(counts, "user_id", "left").select(
-        "user_id", F.coalesce("followers", F.lit(0)).cast("bigint").alias("followers")
-    )

@@ -56,5 +56,6 @@ def windowed_follow_counts_watermark(spark: SparkSession, root: str) -> DataFram
 def incremental_follower_counts(spark: SparkSession, root: str) -> DataFrame:
     landing = _landed(spark, root, "follow_changes", "arrived_at")
     out, ckpt = _folders(spark, "incremental_follower_counts")
-    jobs.start_change_winners(spark, landing, out, ckpt)
-    return jobs.incremental_follower_counts_result(spark, read_table(spark, root, "follows"), out)
+    jobs.save_snapshot(read_table(spark, root, "follows"), out)
+    jobs.start_incremental_follower_counts(spark, landing, out, ckpt)
+    return jobs.incremental_follower_counts_result(spark, out)

@@ -1,12 +1,13 @@
-"""Core numbers, separation, seeded ranks, timelines, graph refresh and follow
-prediction against plain Python over the same rows."""
+"""Core numbers, separation, seeded ranks, timelines, recommendations, graph refresh
+and follow prediction against plain Python over the same rows."""
 
 import datetime as dt
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import pytest
 
-from skein.operators import pagerank, prediction
+from skein.operators import pagerank, prediction, recommend
 from skein.operators.cores import core_numbers
 from skein.operators.separation import degrees_of_separation
 from skein.operators.timelines import home_timelines
@@ -150,3 +151,18 @@ def test_prediction(spark, data_dir):
     assert done.frame.where("score is null or isnan(score)").isEmpty()
     undated = follows.limit(0)
     assert jobs.follow_prediction_job(undated, dt.datetime(2026, 1, 1), fresh_folder(spark, "prediction")).frame.isEmpty()
+
+
+def test_recommendations_equal_a_plain_search(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "PIECE", 7)
+    pick = random.Random(12)
+    links = [(pick.randint(1, 60), pick.randint(1, 60)) for _ in range(400)] + [(1, i) for i in range(1, 50)] + [(i, 2) for i in range(60)]
+    follows = {a: {d for s, d in links if s == a != d} for a, _ in links}
+    expected = set()
+    for a, own in follows.items():
+        scores = Counter(c for b in own for c in follows.get(b, ()) if c != a and c not in own)
+        best = sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:5]
+        expected |= {(a, i, c, n) for i, (c, n) in enumerate(best, 1)}
+    edges = spark.createDataFrame(links, "src long, dst long")
+    assert {tuple(r) for r in recommend.follow_recommendations(edges, 5).collect()} == expected
+    assert recommend.follow_recommendations(edges.limit(0)).count() == 0
