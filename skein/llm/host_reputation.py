@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skein.llm.sizes import broadcast_if_small
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: The levels from the widest to the narrowest.
 LEVELS = ["suffix", "domain", "host"]
@@ -87,7 +89,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], least_share: float = 0.5
     parts = pages.select("page_id", *(c.alias(n) for n, c in url_parts(F.col("url")).items()))
     ruled = parts.withColumn("rule", fitting_rule(rules)).withColumn("ruled", allowed)
     outcomes = ruled.where("rule is not null").select("host", (F.col("ruled") == "allow").cast("int").alias("good"))
-    reputation = host_reputation(outcomes, ruled)
+    # Sent to the pages where it fits, so that a host with very many of them is not gathered in one task.
+    reputation = broadcast_if_small(host_reputation(outcomes, ruled).checkpoint(), 40 + F.octet_length("host"))
     bound = F.col("expected") + deviations * F.col("deviation")
     return ruled.join(reputation, "host").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", F.when(bound < least_share, "block").otherwise("allow")).alias("verdict"), "expected"
