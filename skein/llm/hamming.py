@@ -117,14 +117,25 @@ def near_groups(items: DataFrame, most: int, confirm: Callable[[DataFrame], Data
     prints differ in at most ``most`` bits and ``confirm``, which gets pairs
     ``(a, b)`` of ids, keeps the pair.
     """
-    confirm = confirm or (lambda pairs: pairs)
     items = items.select("id", "print").checkpoint()
     masks = masks_for(*bits_together(items, "print"), most)
     keys = F.transform(F.array(*map(F.lit, masks)), lambda m: F.xxhash64(m, F.col("print").bitwiseAND(m)))
+    return linked_groups(items, keys, lambda one, other: distance(one, other) <= most, confirm)
+
+
+def linked_groups(
+    items: DataFrame, keys: Column, near: Callable[[Column, Column], Column], confirm: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """``(id, component)`` for each item linked to another one.
 
+    Two items are linked if they share one of their ``keys``, an array, if
+    ``near`` holds for their prints and if ``confirm`` keeps the pair.  ``items``
+    is read several times.
+    """
+    confirm = confirm or (lambda pairs: pairs)
     member = F.struct("print", "id")
     rank = partial(F.xxhash64, "id")
-    buckets = items.withColumn("bucket", F.explode(keys))
+    buckets = items.select("id", "print", F.explode(keys).alias("bucket"))
     leaders = (
         buckets.groupBy("bucket")
         .agg(F.count("*").alias("n"), F.array(F.min(member), F.max(member), F.min_by(member, rank()), F.max_by(member, rank())).alias("leaders"))
@@ -133,14 +144,14 @@ def near_groups(items: DataFrame, most: int, confirm: Callable[[DataFrame], Data
     )
     led = (
         buckets.join(leaders, "bucket")
-        .where((F.col("id") != F.col("leader.id")) & (distance("print", "leader.print") <= most))
+        .where((F.col("id") != F.col("leader.id")) & near(F.col("print"), F.col("leader.print")))
         .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"))
         .distinct()
     )
     first = connected_components(confirm(led))
 
-    grouped = items.join(first, "id", "left").select("id", "print", F.coalesce("component", "id").alias("own")).checkpoint()
-    buckets = grouped.withColumn("bucket", F.explode(keys))
+    grouped = items.join(first, "id", "left").withColumn("own", F.coalesce("component", "id")).checkpoint()
+    buckets = grouped.select("id", "print", "own", F.explode(keys).alias("bucket"))
     mixed = (
         buckets.groupBy("bucket", "own")
         .agg(F.count("*").alias("n"))
@@ -153,7 +164,7 @@ def near_groups(items: DataFrame, most: int, confirm: Callable[[DataFrame], Data
     others = some.where("own <> main").select("bucket", F.col("id").alias("id2"), F.col("print").alias("print2"), F.col("own").alias("own2"))
     across = (
         some.join(others, "bucket")
-        .where((F.col("own") != F.col("own2")) & ((F.col("own") == F.col("main")) | (F.col("id") < F.col("id2"))) & (distance("print", "print2") <= most))
+        .where((F.col("own") != F.col("own2")) & ((F.col("own") == F.col("main")) | (F.col("id") < F.col("id2"))) & near(F.col("print"), F.col("print2")))
         .select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b"))
         .distinct()
     )

@@ -1,9 +1,8 @@
-"""SimHash fingerprints of documents and of lines."""
+"""SimHash fingerprints of documents, and the normal form of lines."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -60,41 +59,3 @@ LINE_FORM = bytes(
 def line_words(line: bytes) -> list[bytes]:
     """The words of a line's normal form."""
     return line.translate(LINE_FORM).split()
-
-
-def line_fingerprints(lines: list[list[bytes]]) -> np.ndarray:
-    """SimHash of each line, given as ``line_words``, over its longer words.
-
-    Words of up to three bytes are the same few in most lines of a language and
-    count only where a line has no others.  Lines without words get 0.
-    """
-    kept = [[w for w in words if len(w) > 3] or words for words in lines]
-    sizes = np.fromiter(map(len, kept), np.int64, len(kept))
-    prints = np.zeros(len(kept), dtype=np.int64)
-    filled = np.flatnonzero(sizes)
-    if not len(filled):
-        return prints
-    sizes = sizes[filled]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(kept)), np.uint64, sizes.sum())
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    # Eight bits are added up in one number as long as each count fits a byte.
-    pieces = -(-sizes // 255)
-    first = np.cumsum(pieces) - pieces
-    within = np.arange(pieces.sum()) - np.repeat(first, pieces)
-    starts = np.repeat(np.cumsum(sizes) - sizes, pieces) + 255 * within
-    ones = np.add.reduceat(np.add.reduceat(bits.view(np.uint64), starts, axis=0).view(np.uint8), first, axis=0, dtype=np.int32)
-    prints[filled] = np.packbits(2 * ones > sizes[:, None], axis=1, bitorder="little").view(np.int64)[:, 0]
-    return prints
-
-
-def line_fingerprint(fewest_words: int):
-    """A column function: the fingerprint of a line, null if it has fewer words."""
-
-    def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            lines = [line_words(x or b"") for x in batch.cast(pa.binary()).to_pylist()]
-            short = np.fromiter(map(len, lines), np.int64, len(lines)) < fewest_words
-            yield pa.array(line_fingerprints(lines), pa.int64(), mask=short)
-
-    fingerprints.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(fingerprints, T.LongType())
