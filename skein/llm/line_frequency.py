@@ -2,49 +2,62 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from skein.llm.line_dedup import cut_lines
 from skein.llm.simhash import SEED, line_words
+from skein.llm.sizes import broadcast_if_small
 from skein.llm.text_statistics import counts
+from skein.session import checkpoint_root
 
 
-def line_sizes(text: bytes) -> dict[int, int]:
-    """Words held by each distinct normalised line, by the line's signed 64-bit hash; lines without words are left out."""
-    sizes: Counter = Counter()
-    for line in text.split(b"\n"):
+def line_places(text: bytes) -> dict[int, list[int]]:
+    """For each distinct normalised line, by its signed 64-bit hash: the words it holds in all, then its 0-based numbers.
+
+    Lines without words are left out.
+    """
+    places: dict[int, list[int]] = {}
+    for number, line in enumerate(text.split(b"\n")):
         if words := line_words(line):
             key = xxhash.xxh64_intdigest(b" ".join(words), SEED)
-            sizes[key - (key >> 63 << 64)] += len(line.split())
-    return sizes
+            place = places.setdefault(key - (key >> 63 << 64), [0])
+            place[0] += len(line.split())
+            place.append(number)
+    return places
+
 
+LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64()), ("numbers", pa.list_(pa.int32()))]))
 
-def _sizes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+
+def _places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
-        rows = [list(line_sizes(t or b"").items()) for t in batch.cast(pa.binary()).to_pylist()]
-        yield pa.array([[{"line": k, "words": n} for k, n in row] for row in rows], pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())])))
+        rows = [line_places(t or b"").items() for t in batch.cast(pa.binary()).to_pylist()]
+        yield pa.array([[{"line": k, "words": n, "numbers": numbers} for k, (n, *numbers) in row] for row in rows], LINES)
 
 
-_sizes.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+_places.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
 
 
-def frequent_line_words(docs: DataFrame, host: str, most_docs: int) -> DataFrame:
-    """``(doc_id, frequent_words)``: words in lines that more than ``most_docs`` documents of the host hold.
+def frequent_lines(docs: DataFrame, host: str, most_docs: int) -> DataFrame:
+    """``(doc_id, removed_lines, frequent_words)``: lines that more than ``most_docs`` documents of the host hold, and their words.
 
     Documents without such a line give no row.  A null host is a host of its own.
     """
-    sizes = F.arrow_udf(_sizes, T.ArrayType(T.StructType([T.StructField("line", T.LongType()), T.StructField("words", T.LongType())])))
-    lines = docs.select("doc_id", F.col(host).alias("host"), F.explode(sizes("text")).alias("l")).select(
-        "doc_id", F.xxhash64("host", "l.line").alias("line"), "l.words"
+    places = F.arrow_udf(_places, "array<struct<line:long,words:long,numbers:array<int>>>")
+    lines = docs.select("doc_id", F.col(host).alias("host"), F.explode(places("text")).alias("l")).select(
+        "doc_id", F.xxhash64("host", "l.line").alias("line"), "l.words", "l.numbers"
     )
     frequent = lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") > most_docs).select("line")
-    return lines.join(frequent, "line").groupBy("doc_id").agg(F.sum("words").alias("frequent_words"))
+    return (
+        lines.join(frequent, "line")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.flatten(F.collect_list("numbers"))).alias("removed_lines"), F.sum("words").alias("frequent_words"))
+    )
 
 
 def base_failure(stats: Column, least_words: int = 50, most_repeated: int = 50) -> Column:
@@ -53,17 +66,26 @@ def base_failure(stats: Column, least_words: int = 50, most_repeated: int = 50)
 
 
 def judge(docs: DataFrame, host: str = "source", most_docs: int = 100, least_left: float = 0.5) -> DataFrame:
-    """Counts and verdict for every document: ``doc_id``, the text's counts, ``base_failed``, ``frequent_words``, ``kept``.
+    """Every document without the lines that over ``most_docs`` documents of its host share, with counts and verdict.
 
+    Gives ``doc_id``, the counts of the whole text, ``base_failed``, ``frequent_words``,
+    ``kept``, the remaining ``text`` and the 0-based numbers of its ``removed_lines``.
     A document is rejected if it fails the base rules, or if less than
-    ``least_left`` of its words remain without the lines that over ``most_docs``
-    documents of its host share.  Null texts count as empty and fail.
+    ``least_left`` of its words remain.  Null texts stay null, count as empty and fail.
     """
-    own = docs.select("doc_id", counts(F.col("text")).alias("stats"))
-    judged = own.join(frequent_line_words(docs, host, most_docs), "doc_id", "left")
-    frequent = F.coalesce("frequent_words", F.lit(0))
-    depleted = F.col("stats.n_words") - frequent < least_left * F.col("stats.n_words")
+    checkpoint_root(docs.sparkSession)
+    frequent = frequent_lines(docs, host, most_docs).checkpoint()
+    frequent = broadcast_if_small(frequent, 40 + 4 * F.size("removed_lines"))
+    judged = docs.select("doc_id", "text", counts(F.col("text")).alias("stats")).join(frequent, "doc_id", "left")
+    words = F.coalesce("frequent_words", F.lit(0))
+    depleted = F.col("stats.n_words") - words < least_left * F.col("stats.n_words")
     failed = base_failure(F.col("stats"))
     return judged.select(
-        "doc_id", "stats.*", failed.alias("base_failed"), frequent.alias("frequent_words"), (~failed & ~depleted).alias("kept")
+        "doc_id",
+        "stats.*",
+        failed.alias("base_failed"),
+        words.alias("frequent_words"),
+        (~failed & ~depleted).alias("kept"),
+        cut_lines(F.col("text"), F.col("removed_lines")).alias("text"),
+        F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
     )

@@ -66,8 +66,9 @@ def dialogue_perspectives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_frequency_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Counts and verdict of the quality rules for every document."""
-    return line_frequency.judge(read_table(spark, root, "documents"))
+    """Counts and verdict of the quality rules for every document, and a digest of its text without frequent lines."""
+    judged = line_frequency.judge(read_table(spark, root, "documents"))
+    return judged.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)).drop("text")
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -31,4 +31,9 @@ def test_documents_made_of_shared_lines_are_rejected(spark):
     assert all(got[i].kept for i in range(12)) and all(got[200 + i].kept for i in range(3))
     assert all(got[100 + i].frequent_words == 90 and not got[100 + i].kept for i in range(6))
     assert all(got[300 + i].base_failed for i, t in enumerate(ODD) if len((t or "").split()) < 50)
+    # The shared lines are gone from every text, also from those that are kept.
+    shared = line_frequency.judge(docs, most_docs=2).where("doc_id >= 100 and doc_id < 300").collect()
+    assert all(r.text == (own[r.doc_id % 100][:40] if r.doc_id < 200 else own[r.doc_id % 100]) for r in shared)
+    assert all(r.removed_lines == list(range(9 if r.doc_id < 200 else 1)) for r in shared)
+    assert all(got[300 + i].text == t for i, t in enumerate(ODD))
     assert line_frequency.judge(docs.limit(0)).count() == 0
