@@ -50,10 +50,8 @@ def document_fingerprint(words: int):
     return F.arrow_udf(fingerprints, T.LongType())
 
 
-#: Upper case to lower case, digits to 0 and punctuation to blanks.
-LINE_FORM = bytes(
-    ord(chr(b).lower()) if b < 128 and chr(b).isalpha() else ord("0") if 48 <= b < 58 else b if b >= 128 else 32 for b in range(256)
-)
+#: Upper case to lower case and punctuation to blanks; digits stay, because rows of numbers differ in nothing else.
+LINE_FORM = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 
 
 def line_words(line: bytes) -> list[bytes]:

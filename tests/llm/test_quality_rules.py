@@ -37,3 +37,9 @@ def test_documents_made_of_shared_lines_are_rejected(spark):
     assert all(r.removed_lines == list(range(9 if r.doc_id < 200 else 1)) for r in shared)
     assert all(got[300 + i].text == t for i, t in enumerate(ODD))
     assert line_frequency.judge(docs.limit(0)).count() == 0
+
+
+def test_rows_of_numbers_are_no_shared_line(spark):
+    rows = [(i, "\n".join(f"{i}{k} {i * k}.5 {k}7" for k in range(30)), "h") for i in range(1, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert all(r.frequent_words == 0 and r.kept for r in line_frequency.judge(docs, most_docs=4).collect())
