@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,6 +55,16 @@ def document_fingerprint(words: int):
 LINE_FORM = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))
 
 
+#: Punctuation of East Asian scripts, and characters of scripts written without blanks between words, in UTF-8.
+WIDE_MARKS = re.compile(rb"\xe3\x80[\x80-\x84\x88-\xbf]|\xef\xbc[\x80-\x8f\x9a-\xa0]")
+UNSPACED = re.compile(
+    rb"[\xe3-\xe9][\x80-\xbf]{2}|\xe0[\xb8-\xbb][\x80-\xbf]|\xe1[\x80-\x82\x9e\x9f][\x80-\xbf]|\xf0[\xa0-\xb3][\x80-\xbf]{2}"
+)
+
+
 def line_words(line: bytes) -> list[bytes]:
-    """The words of a line's normal form."""
-    return line.translate(LINE_FORM).split()
+    """The words of a line's normal form; each character of Chinese, Japanese, Thai and the like is one."""
+    form = line.translate(LINE_FORM)
+    if not form.isascii():
+        form = UNSPACED.sub(rb" \g<0> ", WIDE_MARKS.sub(b" ", form))
+    return form.split()
