@@ -33,7 +33,7 @@ NEAR = 60
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """``array<struct<start, end, value>>`` of all matches, in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.char_length)
@@ -117,10 +117,16 @@ def _terms_beside(found: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def _entity_of(kind: str):
+    """A function of one span; a second parameter would be given the span's index."""
+    return lambda m: F.xxhash64(F.lit(kind), m["value"])
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame, least_docs: int = 3, generalise_at: float = 0.6, remove_at: float = 0.9) -> DataFrame:
-    """``(doc_id, terms)``: spans of words that reveal an entity near them, with ``action`` generalise or remove.
+    """``(doc_id, terms)``: spans of words that reveal an entity, with ``action`` generalise or remove.
 
-    A word must stand near the entity in at least ``least_docs`` documents.
+    A word must stand near the entity in at least ``least_docs`` documents; it is
+    then marked wherever it stands in any document that holds the entity.
     Frequencies are numbers of documents, counted over the whole corpus.
     """
     beside = _terms_beside(found, docs).checkpoint()
@@ -130,7 +136,7 @@ def revealing_terms(docs: DataFrame, found: DataFrame, least_docs: int = 3, gene
     term_docs = words.join(candidates, "term").groupBy("term").agg(F.count("*").alias("with_term"))
     mentioned = reduce(
         DataFrame.unionByName,
-        (found.select("doc_id", F.explode(F.array_distinct(F.transform(k, lambda m, k=k: F.xxhash64(F.lit(k), m["value"])))).alias("entity")) for k in KINDS),
+        (found.select("doc_id", F.explode(F.array_distinct(F.transform(k, _entity_of(k)))).alias("entity")) for k in KINDS),
     )
     entity_docs = mentioned.groupBy("entity").agg(F.count("*").alias("with_entity"))
     n = F.lit(float(docs.count()))
@@ -142,12 +148,27 @@ def revealing_terms(docs: DataFrame, found: DataFrame, least_docs: int = 3, gene
         .where(disclosed >= generalise_at)
         .select("entity", "term", F.when(disclosed >= remove_at, "remove").otherwise("generalise").alias("action"))
     )
-    return (
-        beside.join(flagged, ["entity", "term"])
-        .groupBy("doc_id", "start", "end")
+    marked = (
+        mentioned.join(flagged, "entity")
+        .groupBy("doc_id", "term")
         .agg(F.max("action").alias("action"))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", "action"))).alias("terms"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "action"))).alias("actions"))
+        .checkpoint()
+    )
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(marked, 16 + 40 * F.size("actions")), "doc_id")
+    spelt = F.filter(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))), lambda w: F.map_contains_key("actions", F.lower(w)))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("spelt", "|"), F.lit(r")(?!\p{L})"))
+    return (
+        texts.withColumn("spelt", spelt)
+        .where(F.size("spelt") > 0)
+        .select(
+            "doc_id",
+            F.transform(
+                matches(F.col("text"), pattern),
+                lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.try_element_at("actions", F.lower(m["value"])).alias("action")),
+            ).alias("terms"),
+        )
     )
 
 
@@ -155,9 +176,14 @@ def personal_data(docs: DataFrame, **thresholds) -> DataFrame:
     """Spans of every document: ``doc_id``, one array for each kind, and ``terms`` that reveal them."""
     checkpoint_root(docs.sparkSession)
     found = find_entities(docs).checkpoint()
-    return found.join(revealing_terms(docs, found, **thresholds), "doc_id", "left").withColumn(
-        "terms", F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,action:string>>"))
-    )
+    joined = found.join(revealing_terms(docs, found, **thresholds), "doc_id", "left")
+    # A word inside an entity is masked with it.
+    apart = lambda t: ~F.exists(F.concat(*KINDS), lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"]))
+    return joined.withColumn("terms", F.coalesce(F.filter("terms", apart), F.array().cast("array<struct<start:int,end:int,action:string>>")))
+
+
+def _mask_of(kind: str):
+    return lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(f"[{kind.upper()}]").alias("by"))
 
 
 def sanitised(text: Column) -> Column:
@@ -167,7 +193,7 @@ def sanitised(text: Column) -> Column:
     """
     marks = F.array_sort(
         F.concat(
-            *(F.transform(k, lambda s, k=k: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(f"[{k.upper()}]").alias("by"))) for k in KINDS),
+            *(F.transform(k, _mask_of(k)) for k in KINDS),
             F.transform("terms", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.when(s["action"] == "remove", "").otherwise("[WORD]").alias("by"))),
         )
     )

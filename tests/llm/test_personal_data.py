@@ -58,3 +58,13 @@ def test_words_that_give_an_entity_away(spark):
     assert [t.action for t in found[0].terms] == ["remove"]
     assert found[10].clean == rows[10] and found[-2].clean is None
     assert personal_data.personal_data(table(spark, [])).count() == 0
+
+
+def test_revealing_words_go_far_from_the_entity_too(spark):
+    far = "many people wrote about this common thing " * 3
+    rows = [f"Zanzibar {far}zanzibar zanzibar@made.up {far}"] * 4 + [f"Zanzibar {far * 2}zanzibar@made.up"] + [f"{far}{i}" for i in range(30)]
+    docs = table(spark, rows)
+    found = personal_data.personal_data(docs).join(docs, "doc_id").select("doc_id", personal_data.sanitised(F.col("text")).alias("clean"))
+    clean = {r.doc_id: r.clean for r in found.collect()}
+    # Near the entity in 4 of the 5 documents that hold both, out of 35: 0.89 of its information, so generalised.
+    assert clean[0] == f"[WORD] {far}[WORD] [EMAIL] {far}" and clean[4] == f"[WORD] {far * 2}[EMAIL]"
