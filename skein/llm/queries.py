@@ -12,7 +12,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm import byte_pairs, chat, contamination, host_reputation, language, line_dedup, line_frequency, near_duplicates, personal_data, quality
+from skein.llm import (
+    byte_pairs,
+    chat,
+    contamination,
+    credentials,
+    host_reputation,
+    language,
+    line_dedup,
+    line_frequency,
+    near_duplicates,
+    personal_data,
+    quality,
+    ranked_search,
+)
 from skein.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -104,3 +117,25 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), guess.alias("guess")).select(
         "doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), F.col("guess.score").alias("score")
     )
+
+
+def credential_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of secrets in every document, and of the parts that make a credential together."""
+    found = read_table(spark, root, "documents").select("doc_id", credentials.find_credentials(F.col("text")).alias("found"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    named = F.filter("found", lambda s: s["kind"].isin(*credentials.NAMED))
+    return found.select(
+        "doc_id",
+        *(F.size(F.filter("found.kind", _equals(k))).cast("long").alias(f"n_{k}") for k in credentials.NAMED),
+        F.sha2(listed(named).cast("binary"), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
+    )
+
+
+def _equals(kind: str):
+    return lambda k: k == kind
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
