@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Fragments that a task remembers; then it starts anew, which bounds its memory.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
+#: Texts whose tokens a task holds at a time.
+PIECE = 1000
 
 
 def token_bytes(spec: dict) -> list[bytes]:
@@ -91,7 +93,7 @@ def word_encoder(spec: dict) -> Callable[[str], list[int]]:
 
 
 class _Ids(dict):
-    """Token ids of fragments that were encoded before."""
+    """Token ids of fragments that were encoded before, as bytes of 32-bit numbers, which take little memory."""
 
     def __init__(self, spec: str):
         from tokenizers import Tokenizer
@@ -101,15 +103,14 @@ class _Ids(dict):
         self.tokenizer.no_padding()
         self.word = word_encoder(json.loads(spec))
 
-    def learn(self, fragments: set[bytes]) -> None:
-        """Encode the fragments not yet known."""
-        if len(self) > REMEMBERED:
+    def __missing__(self, fragment: bytes) -> bytes:
+        if len(self) >= REMEMBERED:
             self.clear()
-        for fragment in fragments:
-            if fragment not in self:
-                text = fragment.decode()
-                plain = text.removeprefix(" ").isalpha()
-                self[fragment] = self.word(text) if plain else self.tokenizer.encode(text, add_special_tokens=False).ids
+        text = fragment.decode()
+        plain = text.removeprefix(" ").isalpha()
+        ids = self.word(text) if plain else self.tokenizer.encode(text, add_special_tokens=False).ids
+        self[fragment] = found = np.array(ids, dtype=np.int32).tobytes()
+        return found
 
 
 def _spec(tokenizer_file: str) -> tuple[str, dict]:
@@ -122,6 +123,38 @@ def _spec(tokenizer_file: str) -> tuple[str, dict]:
     return text, spec
 
 
+def _encoder(tokenizer_file: str) -> tuple[Callable[[Iterator[pa.Array]], Iterator[pa.ListArray]], list[bytes]]:
+    """A function from batches of texts to smaller batches of token ids, and the bytes of each token."""
+    spec, parsed = _spec(tokenizer_file)
+    tokens = token_bytes(parsed)
+    free, wide = cut_pairs(tokens), wide_space_pairs()
+
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        ids = _Ids(spec)
+        for batch in batches:
+            for at in range(0, max(len(batch), 1), PIECE):
+                texts = batch.slice(at, PIECE).cast(pa.binary())
+                rows = [b"".join([ids[part] for part in fragments(text.as_py() or b"", free, wide)]) for text in texts]
+                ends = np.cumsum([0, *map(len, rows)]) // 4
+                yield pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
+
+    return encoded, tokens
+
+
+def _texts(ids: pa.ListArray, tokens: list[bytes]) -> pa.Array:
+    lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    values, at, texts = ids.flatten().to_numpy(zero_copy_only=False), 0, []
+    for n in lengths:
+        texts.append(b"".join([tokens[i] for i in values[at : at + n].tolist()]).decode("utf-8", "replace"))
+        at += n
+    return pa.array(texts, pa.string())
+
+
+def _column(function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], kind: T.DataType, values: Column) -> Column:
+    function.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(function, kind)(values)
+
+
 def encode(text: Column, tokenizer_file: str) -> Column:
     """Token ids of each whole text, as the tokenizer in ``tokenizer_file`` gives them.
 
@@ -129,22 +162,7 @@ def encode(text: Column, tokenizer_file: str) -> Column:
     becomes that token.  The file is read where the query is built and travels
     with the job.
     """
-    spec, parsed = _spec(tokenizer_file)
-    free, wide = cut_pairs(token_bytes(parsed)), wide_space_pairs()
-
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids = _Ids(spec)
-        for batch in batches:
-            rows = []
-            for text in batch.cast(pa.binary()).to_pylist():
-                parts = fragments(text or b"", free, wide)
-                ids.learn(set(parts))
-                rows.append(np.fromiter(chain.from_iterable(map(ids.__getitem__, parts)), np.int32))
-            ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate(rows) if rows else np.empty(0, np.int32))
-
-    encoded.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(encoded, T.ArrayType(T.IntegerType()))(text)
+    return _column(_encoder(tokenizer_file)[0], T.ArrayType(T.IntegerType()), text)
 
 
 def decode(ids: Column, tokenizer_file: str) -> Column:
@@ -153,12 +171,18 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
 
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            lengths = batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            values, at, texts = batch.flatten().to_numpy(zero_copy_only=False), 0, []
-            for n in lengths:
-                texts.append(b"".join([tokens[i] for i in values[at : at + n].tolist()]).decode("utf-8", "replace"))
-                at += n
-            yield pa.array(texts, pa.string())
-
-    decoded.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(decoded, T.StringType())(ids)
+            yield _texts(batch, tokens)
+
+    return _column(decoded, T.StringType(), ids)
+
+
+def encode_and_decode(text: Column, tokenizer_file: str) -> Column:
+    """A struct of each text's token ``ids`` and the ``text`` decoded from them, made in one go by one process a task."""
+    encoder, tokens = _encoder(tokenizer_file)
+
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in encoder(batches):
+            yield pa.StructArray.from_arrays([ids, _texts(ids, tokens)], ["ids", "text"])
+
+    kind = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("text", T.StringType())])
+    return _column(coded, kind, text)

@@ -2,10 +2,13 @@
 
 Emails, IP addresses, card and phone numbers are found by pattern.  A word that
 stands near such an entity, and hardly anywhere else in the corpus, reveals the
-entity even after it has been masked.  How much it reveals is measured as
-pointwise mutual information, as a share of the information that the entity
-itself carries: 1 means that the word occurs only together with it.  Words above
-one threshold are generalised, above a second one removed.
+entity even after it has been masked.  So does a word that gives away its group:
+the domain of an email, the network of an address, the issuer of a card or
+the area of a phone number.  How much a word reveals is measured as pointwise
+mutual information, as a share of the information that the entity itself carries:
+1 means that the word occurs only together with it.  Few common documents
+prove little, so the share is smoothed towards 0.  Words above one threshold are
+generalised, above a second one removed.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ KINDS = list(PATTERNS)
 TERM = r"\p{L}{4,}+"
 #: Characters on each side of an entity in which words count as near it.
 NEAR = 60
+#: What values of one group have in common.
+GROUPS = {"email": r"@.*", "ip": r"^[0-9]+\.[0-9]+\.", "card": r"^([0-9][\x20-]?){6}", "phone": r"^\+([^0-9]*[0-9]){4}"}
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -88,16 +93,22 @@ def find_entities(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", *(entities(text, kind).alias(kind) for kind in KINDS))
 
 
+def _entities_of(kind: str):
+    """A function of one span: its value and its group; a second parameter would be given the span's index."""
+    group = lambda m: F.regexp_extract(m["value"], GROUPS[kind], 0)
+    return lambda m: F.array(F.xxhash64(F.lit(kind), m["value"]), F.xxhash64(F.lit(f"{kind} group"), F.lower(group(m))))
+
+
 def _terms_beside(found: DataFrame, docs: DataFrame) -> DataFrame:
     """``(doc_id, entity, term, start, end)`` of each word near an entity; words cut by the window's edge are left out."""
     mentions = reduce(
         DataFrame.unionByName,
-        (found.where(F.size(k) > 0).select("doc_id", F.lit(k).alias("kind"), F.explode(k).alias("m")) for k in KINDS),
-    ).groupBy("doc_id").agg(F.collect_list(F.struct(F.xxhash64("kind", "m.value").alias("entity"), "m.start", "m.end")).alias("mentions"))
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(mentions.checkpoint(), 24 + 24 * F.size("mentions")), "doc_id")
+        (found.where(F.size(k) > 0).select("doc_id", F.explode(k).alias("m")).withColumn("entities", _entities_of(k)(F.col("m"))) for k in KINDS),
+    ).groupBy("doc_id").agg(F.collect_list(F.struct("entities", "m.start", "m.end")).alias("mentions"))
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(mentions.checkpoint(), 24 + 40 * F.size("mentions")), "doc_id")
     sides = texts.select("doc_id", "text", F.explode("mentions").alias("m")).select(
         "doc_id",
-        "m.entity",
+        "m.entities",
         F.explode(
             F.array(
                 F.struct(F.greatest(F.col("m.start") - NEAR, F.lit(0)).alias("at"), F.col("m.start").alias("to")),
@@ -112,35 +123,31 @@ def _terms_beside(found: DataFrame, docs: DataFrame) -> DataFrame:
         sides.select("*", F.explode(matches(F.col("window"), TERM)).alias("t"))
         .where(whole)
         .select(
-            "doc_id", "entity", F.lower("t.value").alias("term"), (F.col("side.at") + F.col("t.start")).alias("start"), (F.col("side.at") + F.col("t.end")).alias("end")
+            "doc_id", F.explode("entities").alias("entity"), F.lower("t.value").alias("term"), (F.col("side.at") + F.col("t.start")).alias("start"), (F.col("side.at") + F.col("t.end")).alias("end")
         )
     )
 
 
-def _entity_of(kind: str):
-    """A function of one span; a second parameter would be given the span's index."""
-    return lambda m: F.xxhash64(F.lit(kind), m["value"])
-
-
-def revealing_terms(docs: DataFrame, found: DataFrame, least_docs: int = 3, generalise_at: float = 0.6, remove_at: float = 0.9) -> DataFrame:
+def revealing_terms(docs: DataFrame, found: DataFrame, least_docs: int = 2, generalise_at: float = 0.6, remove_at: float = 0.9) -> DataFrame:
     """``(doc_id, terms)``: spans of words that reveal an entity, with ``action`` generalise or remove.
 
-    A word must stand near the entity in at least ``least_docs`` documents; it is
-    then marked wherever it stands in any document that holds the entity.
+    A word must stand near the entity in ``least_docs`` documents; in ``n`` of them,
+    its share of the entity's information is multiplied by ``n / (n + 1/3)``.  It is then
+    marked wherever it stands in any document that holds the entity.
     Frequencies are numbers of documents, counted over the whole corpus.
     """
     beside = _terms_beside(found, docs).checkpoint()
     together = beside.groupBy("entity", "term").agg(F.count_distinct("doc_id").alias("both")).where(F.col("both") >= least_docs).checkpoint()
     candidates = broadcast_if_small(together.select("term").distinct().checkpoint())
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    term_docs = words.join(candidates, "term").groupBy("term").agg(F.count("*").alias("with_term"))
+    term_docs = words.groupBy("term").agg(F.count("*").alias("with_term")).join(candidates, "term")
     mentioned = reduce(
         DataFrame.unionByName,
-        (found.select("doc_id", F.explode(F.array_distinct(F.transform(k, _entity_of(k)))).alias("entity")) for k in KINDS),
+        (found.select("doc_id", F.explode(F.array_distinct(F.flatten(F.transform(k, _entities_of(k))))).alias("entity")) for k in KINDS),
     )
     entity_docs = mentioned.groupBy("entity").agg(F.count("*").alias("with_entity"))
     n = F.lit(float(docs.count()))
-    shared = F.log2(n * F.col("both") / (F.col("with_term") * F.col("with_entity")))
+    shared = F.log2(n * F.col("both") / (F.col("with_term") * F.col("with_entity"))) * F.col("both") / (F.col("both") + 1 / 3)
     disclosed = F.when(F.col("with_entity") < n, shared / F.log2(n / F.col("with_entity"))).otherwise(0.0)
     flagged = (
         together.join(term_docs, "term")

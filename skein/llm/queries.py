@@ -45,13 +45,12 @@ def _fold(doc_id: str, folds: int) -> Column:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     docs = read_table(spark, root, "documents")
-    coded = docs.select("doc_id", byte_pairs.encode(F.col("text"), tokenizer_file()).alias("ids"))
-    decoded = coded.withColumn("decoded", byte_pairs.decode(F.col("ids"), tokenizer_file()))
-    return decoded.select(
+    coded = docs.select("doc_id", byte_pairs.encode_and_decode(F.col("text"), tokenizer_file()).alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

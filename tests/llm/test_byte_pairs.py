@@ -26,6 +26,17 @@ def test_ids_and_text_equal_the_tokenizers_own(spark):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         assert row.ids == ids, text
         assert row.back == tokenizer.decode(ids, skip_special_tokens=False)
+    both = table(spark, rows).select("doc_id", byte_pairs.encode_and_decode(F.col("text"), FILE).alias("c")).orderBy("doc_id").collect()
+    assert [(r.c.ids, r.c.text) for r in both] == [(r.ids, r.back) for r in got]
+
+
+def test_forgotten_fragments_are_encoded_again(spark, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 3)
+    encoder, tokens = byte_pairs._encoder(FILE)
+    import pyarrow as pa
+
+    ids = next(encoder(iter([pa.array(["the cat and the dog and the cow on the hill"])])))
+    assert byte_pairs._texts(ids, tokens).to_pylist() == ["the cat and the dog and the cow on the hill"]
 
 
 def test_words_are_cut_apart():
