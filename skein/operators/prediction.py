@@ -10,9 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +19,8 @@ from skein.session import checkpoint_root
 
 FEATURES = ["followers", "follows", "activity", "follows_back"]
 LEARNING_PERIOD = dt.timedelta(days=365)
+#: Strength of the pull of all weights but the first towards 0, and steps of the fit at most.
+PENALTY, MOST_STEPS = 0.001, 25
 
 
 def dated_pairs(follows: DataFrame) -> DataFrame:
@@ -69,7 +69,33 @@ def _described(rows: DataFrame, past: DataFrame) -> DataFrame:
     activity = past.groupBy("src").agg(F.log1p(F.count("*")).alias("activity"))
     back = past.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1.0).alias("follows_back"))
     full = rows.join(followers, "dst", "left").join(follows, "dst", "left").join(activity, "src", "left").join(back, ["src", "dst"], "left")
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(full.fillna(0.0, FEATURES))
+    return full.fillna(0.0, FEATURES)
+
+
+def chance(weights: np.ndarray) -> Column:
+    """The probability of a follow by the logistic model with these weights, the first of which stands alone."""
+    total = F.lit(float(weights[0]))
+    for weight, name in zip(weights[1:].tolist(), FEATURES, strict=True):
+        total = total + F.lit(weight) * F.col(name)
+    return 1 / (1 + F.exp(-total))
+
+
+def fitted_weights(lessons: DataFrame) -> np.ndarray:
+    """Weights of the logistic model of ``label`` on ``FEATURES``, by Newton's method; each step is one aggregation to a row of sums."""
+    inputs = [F.lit(1.0), *map(F.col, FEATURES)]
+    n = len(inputs)
+    pull = PENALTY * np.diag([0.0] + [1.0] * (n - 1))
+    weights = np.zeros(n)
+    for _ in range(MOST_STEPS):
+        p = chance(weights)
+        slopes = [F.avg((F.col("label") - p) * x) for x in inputs]
+        curves = [F.avg(p * (1 - p) * x * y) for x in inputs for y in inputs]
+        sums = np.array(lessons.agg(*(c.alias(f"s{i}") for i, c in enumerate(slopes + curves))).first(), dtype=float)
+        step = np.linalg.solve(sums[n:].reshape(n, n) + pull + 1e-9 * np.eye(n), sums[:n] - pull @ weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-6:
+            break
+    return weights
 
 
 def predicted_follows(follows: DataFrame, date: dt.datetime) -> DataFrame:
@@ -86,6 +112,5 @@ def predicted_follows(follows: DataFrame, date: dt.datetime) -> DataFrame:
     names = [F.col("src").alias("follower_id"), F.col("dst").alias("followee_id"), "label"]
     if lessons.select("label").distinct().count() < 2:
         return rows.select(*names, F.lit(0.5).alias("score"))
-    model = LogisticRegression(regParam=0.001).fit(_described(lessons, old.where(~_from(date - LEARNING_PERIOD))))
-    scored = model.transform(_described(rows, old))
-    return scored.select(*names, vector_to_array("probability")[1].alias("score"))
+    weights = fitted_weights(_described(lessons, old.where(~_from(date - LEARNING_PERIOD))).checkpoint())
+    return _described(rows, old).select(*names, chance(weights).alias("score"))

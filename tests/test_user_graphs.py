@@ -2,6 +2,7 @@
 and follow prediction against plain Python over the same rows."""
 
 import datetime as dt
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -153,6 +154,17 @@ def test_prediction(spark, data_dir):
     assert jobs.follow_prediction_job(undated, dt.datetime(2026, 1, 1), fresh_folder(spark, "prediction")).frame.isEmpty()
 
 
+def test_weights_of_the_logistic_model(spark):
+    pick = random.Random(8)
+    rows = []
+    for _ in range(4000):
+        x = [pick.uniform(0, 2) for _ in prediction.FEATURES]
+        rows.append((*x, int(pick.random() < 1 / (1 + math.exp(1 - 2 * x[0] + x[1])))))
+    lessons = spark.createDataFrame(rows, [*prediction.FEATURES, "label"])
+    assert prediction.fitted_weights(lessons) == pytest.approx([-1, 2, -1, 0, 0], abs=0.35)
+    assert "UDF" not in lessons.select(prediction.chance(prediction.np.ones(5)))._jdf.queryExecution().toString()
+
+
 def test_recommendations_equal_a_plain_search(spark, monkeypatch):
     monkeypatch.setattr(recommend, "PIECE", 7)
     pick = random.Random(12)
