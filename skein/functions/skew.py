@@ -18,10 +18,12 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skein.session import checkpoint_root
+
 SALT = "_salt"
 SALTS = "_salts"
 ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -174,3 +176,21 @@ class PlacedLinks:
         copied = copied_rows(values, self.salts)
         matches = (self.rows["src"] == copied["id"]) & (self.rows[SALT] == copied[SALT])
         return self.rows.join(copied, matches).drop("id", SALT)
+
+
+def running_total(rows: DataFrame, key: str, order: list[str], value: str, name: str) -> DataFrame:
+    """``rows`` with the sum of ``value`` over the rows of their ``key`` up to them as ``name``; nulls come first.
+
+    Rows are dealt in ranges of ``key`` and ``order``, so a hot key spans many tasks.
+    Each range is summed up on its own.  Only its first key can have
+    begun in an earlier one, so at most one row a range is broadcast to carry sums on.
+    """
+    checkpoint_root(rows.sparkSession)
+    parts = shuffle_partitions(rows.sparkSession)
+    dealt = rows.repartitionByRange(parts, key, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    sums = dealt.groupBy(key, "_part").agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sums.select(F.col(key).alias("_key"), F.col("_part").alias("_in"), F.sum("_sum").over(earlier).alias("_carried")).where("_carried is not null")
+    own = F.sum(value).over(Window.partitionBy("_part", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    summed = dealt.withColumn("_own", own).join(F.broadcast(carried), (F.col(key) == F.col("_key")) & (F.col("_part") == F.col("_in")), "left")
+    return summed.select(*rows.columns, (F.col("_own") + F.coalesce("_carried", F.lit(0))).alias(name))

@@ -22,6 +22,7 @@ from skein.operators import changes as changes_ops
 from skein.operators import followers, paths, text, triangles
 from skein.operators import pagerank as pr
 from skein.operators.edges import induced_subgraph
+from skein.operators.history import follow_history, post_audiences
 from skein.operators.prediction import predicted_follows
 from skein.sinks.text import (
     delimited,
@@ -289,3 +290,9 @@ def follow_prediction_job(follows: DataFrame, date: dt.datetime, out: str) -> Jo
     probability = judge.evaluate(scored.withColumn("label", F.col("label").cast("double"))) if not scored.isEmpty() else float("nan")
     log.info("follow_prediction_job: a follow outscores a pair without one with probability %.3f", probability)
     return JobResult(scored, {"outscored": probability}, {"scores": out})
+
+
+def post_audience_job(follows: DataFrame, changes: DataFrame, posts: DataFrame, out: str) -> JobResult:
+    """Writes the follow history to ``out`` and counts from it who followed each post's author when it appeared."""
+    follow_history(follows, changes).write.parquet(out)
+    return JobResult(post_audiences(follows.sparkSession.read.parquet(out), posts), {}, {"history": out})

@@ -16,10 +16,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.operators import changes, edges as edge_ops, followers, paths, recommend, text, triangles
+from skein.operators import changes, edges as edge_ops, followers, history, paths, reachability, recommend, similar, spread, text, trends, triangles, truss
 from skein.operators import pagerank as pr
+from skein.operators.communities import communities
 from skein.operators.components import connected_components
 from skein.operators.cores import core_numbers
+from skein.operators.density import densest_ring
 from skein.operators.separation import degrees_of_separation as separation
 from skein.operators.timelines import home_timelines
 from skein.plans import jobs
@@ -408,15 +410,63 @@ def saved_paths_triangle_job(spark: SparkSession, root: str) -> DataFrame:
     return jobs.saved_paths_triangle_job(lines, fresh_folder(spark, "saved_paths_triangle_job")).frame
 
 
+def _all_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Public and closed-group follows together."""
+    return _edges(spark, root).unionByName(follow_edges(read_table(spark, root, "closed_follows")))
+
+
 def weakly_connected_components(spark: SparkSession, root: str) -> DataFrame:
     """The smallest user id that each user is linked to, over public and closed-group follows."""
-    follows = _edges(spark, root).unionByName(follow_edges(read_table(spark, root, "closed_follows")))
+    follows = _all_edges(spark, root)
     users = _nodes(spark, root).unionByName(follows.select(F.explode(F.array("src", "dst")).alias("id"))).distinct()
     return users.join(connected_components(follows), "id", "left").select(
         F.col("id").alias("user_id"), F.coalesce("component", "id").alias("component_id")
     )
 
 
+def strongly_connected_components(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest user id of the group in which each user reaches everyone and is reached, over all follows."""
+    follows = _all_edges(spark, root)
+    users = _nodes(spark, root).unionByName(follows.select(F.explode(F.array("src", "dst")).alias("id"))).distinct()
+    return users.join(reachability.strongly_connected_components(follows), "id", "left").select(
+        F.col("id").alias("user_id"), F.coalesce("component", "id").alias("component_id")
+    )
+
+
+def follower_communities(spark: SparkSession, root: str) -> DataFrame:
+    """The community of every user, over public and closed-group follows."""
+    return communities(_all_edges(spark, root)).toDF("user_id", "community_id")
+
+
+def follow_truss(spark: SparkSession, root: str) -> DataFrame:
+    return truss.truss_numbers(_edges(spark, root))
+
+
+def similar_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return similar.similar_accounts(_edges(spark, root))
+
+
+def densest_follow_ring(spark: SparkSession, root: str) -> DataFrame:
+    return densest_ring(_edges(spark, root))
+
+
+def follow_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.follow_history(read_table(spark, root, "follows"), read_table(spark, root, "follow_changes"))
+
+
+def post_audience_job(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_folder(spark, "post_audience_job")
+    return jobs.post_audience_job(*(read_table(spark, root, t) for t in ("follows", "follow_changes", "posts")), out).frame
+
+
+def post_spread_times(spark: SparkSession, root: str) -> DataFrame:
+    return spread.post_spread_times(read_table(spark, root, "follows"), _posts(spark, root))
+
+
+def trending_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    return trends.trending_hashtags(_posts(spark, root))
+
+
 def k_core_decomposition(spark: SparkSession, root: str) -> DataFrame:
     return core_numbers(_edges(spark, root)).withColumnRenamed("id", "user_id")
 

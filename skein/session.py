@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -75,3 +75,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run's output."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(table: DataFrame, purpose: str) -> DataFrame:
+    """``table`` written to a new shared folder and read back.
+
+    Unlike a checkpoint, it starts a plan that knows nothing of the earlier one, whose
+    inferred constraints can double in every round of a loop.
+    """
+    folder = fresh_folder(table.sparkSession, purpose)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)

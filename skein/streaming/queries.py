@@ -59,3 +59,17 @@ def incremental_follower_counts(spark: SparkSession, root: str) -> DataFrame:
     jobs.save_snapshot(read_table(spark, root, "follows"), out)
     jobs.start_incremental_follower_counts(spark, landing, out, ckpt)
     return jobs.incremental_follower_counts_result(spark, out)
+
+
+def unfollow_bursts_stream(spark: SparkSession, root: str) -> DataFrame:
+    landing = _landed(spark, root, "follow_changes", "arrived_at")
+    out, ckpt = _folders(spark, "unfollow_bursts_stream")
+    jobs.start_unfollow_bursts(spark, landing, out, ckpt)
+    return jobs.unfollow_bursts_result(spark, out)
+
+
+def follows_after_posts_stream(spark: SparkSession, root: str) -> DataFrame:
+    posts, follows = _landed(spark, root, "posts", "created_at"), _landed(spark, root, "follows", "ingested_at")
+    out, ckpt = _folders(spark, "follows_after_posts_stream")
+    jobs.start_follows_after_posts(spark, posts, follows, out, ckpt)
+    return jobs.follows_after_posts_result(spark, out)

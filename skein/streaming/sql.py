@@ -21,3 +21,23 @@ ids AS (SELECT followee_id FROM follows UNION SELECT followee_id FROM follow_cha
 SELECT ids.followee_id AS user_id, count(p.follower_id)::BIGINT AS followers
 FROM ids LEFT JOIN present p ON p.followee_id = ids.followee_id GROUP BY 1
 """
+
+UNFOLLOW_BURSTS = """
+WITH lost AS (
+    SELECT DISTINCT change_id, follower_id, followee_id, changed_at FROM follow_changes WHERE op = 'unfollow'
+), marked AS (
+    SELECT followee_id, changed_at,
+           coalesce(changed_at - lag(changed_at) OVER (PARTITION BY followee_id ORDER BY changed_at) > INTERVAL 12 HOUR, true) AS starts
+    FROM lost
+), numbered AS (
+    SELECT *, sum(starts::INT) OVER (PARTITION BY followee_id ORDER BY changed_at ROWS UNBOUNDED PRECEDING) AS burst FROM marked
+)
+SELECT followee_id AS user_id, min(changed_at) AS burst_start, max(changed_at) AS burst_end, count(*) AS unfollows
+FROM numbered GROUP BY followee_id, burst HAVING count(*) >= 3
+"""
+
+FOLLOWS_AFTER_POSTS = """
+SELECT DISTINCT p.post_id, p.user_id AS author_id, p.created_at AS posted_at, f.follower_id, f.followed_at
+FROM posts p JOIN follows f ON f.followee_id = p.user_id AND f.follower_id <> f.followee_id
+    AND f.followed_at >= p.created_at AND f.followed_at < p.created_at + INTERVAL 24 HOUR
+"""
