@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from skein.operators import changes, edges as edge_ops, followers, history, paths, reachability, recommend, similar, spread, text, trends, triangles, truss
 from skein.operators import pagerank as pr
+from skein.operators.betweenness import betweenness
 from skein.operators.communities import communities
 from skein.operators.components import connected_components
 from skein.operators.cores import core_numbers
@@ -438,6 +439,10 @@ def follower_communities(spark: SparkSession, root: str) -> DataFrame:
     return communities(_all_edges(spark, root)).toDF("user_id", "community_id")
 
 
+def betweenness_centrality(spark: SparkSession, root: str) -> DataFrame:
+    return betweenness(_edges(spark, root)).withColumnRenamed("id", "user_id")
+
+
 def follow_truss(spark: SparkSession, root: str) -> DataFrame:
     return truss.truss_numbers(_edges(spark, root))
 

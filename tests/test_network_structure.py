@@ -8,9 +8,11 @@ from itertools import combinations
 import pytest
 
 from skein.operators import communities, reachability
+from skein.operators.betweenness import betweenness
 from skein.operators.density import densest_ring
 from skein.operators.spread import post_spread_times
 from skein.operators.truss import truss_numbers
+from skein.sources.tables import edges_from_root
 
 EDGES = "src long, dst long"
 
@@ -113,3 +115,42 @@ def test_spread_of_news(spark):
             want.setdefault(fan, now)
     assert dict(map(tuple, post_spread_times(follows_table, posts_table, 3).collect())) == want and len(want) > 15
     assert post_spread_times(follows_table, posts_table.limit(0)).count() == 0
+
+
+def plain_betweenness(rows: list[tuple[int, int]]) -> dict[int, float]:
+    """By counting the shortest paths between all pairs, and those that pass each user."""
+    ids = sorted({v for row in rows for v in row})
+    out = defaultdict(set)
+    for a, b in rows:
+        out[a] |= {b} - {a}
+    far, ways = {}, {}
+    for s in ids:
+        far[s], ways[s], front = {s: 0}, defaultdict(int, {s: 1}), [s]
+        while front:
+            fresh = []
+            for v in front:
+                for w in out[v]:
+                    if w not in far[s]:
+                        far[s][w] = far[s][v] + 1
+                        fresh.append(w)
+                    if far[s][w] == far[s][v] + 1:
+                        ways[s][w] += ways[s][v]
+            front = fresh
+    total = dict.fromkeys(ids, 0.0)
+    for s in ids:
+        for v in far[s]:
+            for t in far[v]:
+                if len({s, v, t}) == 3 and far[s][t] == far[s][v] + far[v][t]:
+                    total[v] += ways[s][v] * ways[v][t] / ways[s][t]
+    return {v: x / (len(ids) - 1) / (len(ids) - 2) for v, x in total.items()}
+
+
+def test_betweenness(spark, data_dir):
+    rows = follows(6, groups=3)
+    got = dict(map(tuple, betweenness(spark.createDataFrame(rows, EDGES)).collect()))
+    assert got == pytest.approx(plain_betweenness(rows), abs=1e-9)
+    assert [tuple(r) for r in betweenness(spark.createDataFrame([(1, 2), (2, 2)], EDGES)).orderBy("id").collect()] == [(1, 0.0), (2, 0.0)]
+    edges = edges_from_root(spark, f"{data_dir}/sf0.001")
+    exact = plain_betweenness([tuple(r) for r in edges.collect()])
+    sampled = dict(map(tuple, betweenness(edges).collect()))
+    assert max(abs(sampled[v] - x) / max(0.01, 0.2 * x) for v, x in exact.items()) < 0.7 and len(exact) > 256
