@@ -29,6 +29,10 @@ from skein.operators.edges import edge_multiplicities
 from skein.operators.paths import two_hop_count
 
 
+#: Bytes of a link in a hashed copy, and of all links copied to every executor.
+LINK_BYTES, MOST_REPLICATED = 100, 64 << 20
+
+
 def _pairs(mult: DataFrame) -> DataFrame:
     """``(lo, hi, m_lh, m_hl)`` per unordered pair of distinct vertices."""
     simple = mult.where(F.col("src") != F.col("dst"))
@@ -78,21 +82,28 @@ def _canonical(x: Column, y: Column, z: Column) -> Column:
     )
 
 
-def directed_cycles(edges: DataFrame) -> DataFrame:
+def _replicated(links: DataFrame) -> bool:
+    """Do the measured rows of ``links`` fit a copy for every executor?"""
+    return links.count() * LINK_BYTES <= MOST_REPLICATED
+
+
+def directed_cycles(edges: DataFrame, replicate: bool = False) -> DataFrame:
     """``(a, b, c, product, total)`` per distinct directed 3-cycle of distinct users.
 
     ``a`` is the smallest id and the cycle is ``a -> b -> c -> a``.
     ``product`` is the product of the three edges' row multiplicities and
-    ``total`` their sum; both serve the bag-semantics counts.
+    ``total`` their sum; both serve the bag-semantics counts.  With ``replicate``, a
+    graph that is small enough is copied to every executor, and only the first edges are dealt out.
     """
     mult = edge_multiplicities(edges)
     pairs = _pairs(mult)
+    copied = F.broadcast if replicate and _replicated(pairs) else lambda links: links
     o = _oriented(pairs)
     o1 = o.select(F.col("p"), F.col("q").alias("q1"), F.col("m_pq").alias("m_p1"), F.col("m_qp").alias("m_1p"))
     o2 = o.select(F.col("p").alias("p2"), F.col("q").alias("q2"), F.col("m_pq").alias("m_p2"), F.col("m_qp").alias("m_2p"))
-    wedges = o1.join(o2, (F.col("p") == F.col("p2")) & (F.col("q1") < F.col("q2"))).drop("p2")
+    wedges = o1.join(copied(o2), (F.col("p") == F.col("p2")) & (F.col("q1") < F.col("q2"))).drop("p2")
     closing = pairs.select(F.col("lo").alias("q1"), F.col("hi").alias("q2"), F.col("m_lh").alias("m_12"), F.col("m_hl").alias("m_21"))
-    tri = wedges.join(closing, ["q1", "q2"])
+    tri = wedges.join(copied(closing), ["q1", "q2"])
     # p -> q1 -> q2 -> p and p -> q2 -> q1 -> p, each present when all three edges exist.
     one = tri.where((F.col("m_p1") > 0) & (F.col("m_12") > 0) & (F.col("m_2p") > 0)).select(
         _canonical(F.col("p"), F.col("q1"), F.col("q2")).alias("t"),
@@ -203,9 +214,9 @@ def _repeated(rows: DataFrame, times: str) -> DataFrame:
     return chunked.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), here))).drop("_chunk", "_copy", times)
 
 
-def _expanded_cycles(edges: DataFrame) -> DataFrame:
+def _expanded_cycles(edges: DataFrame, replicate: bool) -> DataFrame:
     """Every rotation of every distinct-user cycle, repeated ``product`` times."""
-    cyc = directed_cycles(edges)
+    cyc = directed_cycles(edges, replicate)
     rotations = F.array(
         F.struct(F.col("a").alias("a"), F.col("b").alias("b"), F.col("c").alias("c")),
         F.struct(F.col("b").alias("a"), F.col("c").alias("b"), F.col("a").alias("c")),
@@ -260,14 +271,15 @@ def close_paths(paths: DataFrame, edges: DataFrame) -> DataFrame:
     return paths.join(close, (F.col("c") == F.col("zs")) & (F.col("a") == F.col("zd"))).select("a", "b", "c")
 
 
-def triangles_listed(edges: DataFrame, open_paths: bool = False) -> DataFrame:
+def triangles_listed(edges: DataFrame, open_paths: bool = False, replicate: bool = False) -> DataFrame:
     """``(a, b, c)``: one row per triple of edge rows closing a directed triangle.
 
     Rows come from the distinct cycles, repeated by the multiplicity of their
     edges, plus those that use self-loops; two-hop paths are never listed.
-    With ``open_paths``, ``c`` must differ from ``a``.
+    With ``open_paths``, ``c`` must differ from ``a``.  ``replicate`` copies small graphs
+    to every executor instead of shuffling them.
     """
-    return _expanded_cycles(edges).unionByName(_loop_rows(edges, open_paths))
+    return _expanded_cycles(edges, replicate).unionByName(_loop_rows(edges, open_paths))
 
 
 def triangle_count(edges: DataFrame, open_paths: bool = False) -> DataFrame:

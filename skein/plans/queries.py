@@ -180,7 +180,7 @@ def triangles_open(spark: SparkSession, root: str) -> DataFrame:
 
 
 def triangles_broadcast(spark: SparkSession, root: str) -> DataFrame:
-    return triangles.triangles_listed(_capped(spark, root, False), open_paths=True)
+    return triangles.triangles_listed(_capped(spark, root, False), open_paths=True, replicate=True)
 
 
 def triangle_count(spark: SparkSession, root: str) -> DataFrame:

@@ -15,15 +15,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = "local[*]",
     shuffle_partitions: int = 8,
     app_name: str = "skein",
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
-    """A session with the settings the plans assume."""
+    """A session with the settings the plans assume; with ``master`` None, the launcher's own choice stands."""
+    builder = SparkSession.builder.master(master) if master else SparkSession.builder
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

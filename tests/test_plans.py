@@ -4,7 +4,7 @@ leaves its links in place, filters reach the scan, and no plan calls Python."""
 import os
 
 from skein.operators import paths as P
-from skein.operators import pagerank
+from skein.operators import pagerank, triangles
 from skein.operators.edges import induced_subgraph
 from skein.plans import queries
 from skein.sources.tables import edges_from_root
@@ -45,5 +45,17 @@ def test_no_python_in_plans(spark, data_dir):
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text, name
 
 
+def test_small_graphs_are_replicated(spark, data_dir, monkeypatch):
+    edges = edges_from_root(spark, f"{data_dir}/sf0.001")
+    monkeypatch.setattr(triangles, "MOST_REPLICATED", 0)
+    shuffled = triangles.directed_cycles(edges, replicate=True)
+    monkeypatch.undo()
+    copied = triangles.directed_cycles(edges, replicate=True)
+    hints = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("rightHint=(strategy=broadcast)")
+    # Two joins, which both directions of a cycle share in the text of the plan.
+    assert hints(copied) - hints(shuffled) == 4
+    assert sorted(map(tuple, copied.collect())) == sorted(map(tuple, shuffled.collect()))
+
+
 def test_data_dir_is_set():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
