@@ -17,6 +17,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: The levels from the widest to the narrowest.
 LEVELS = ["suffix", "domain", "host"]
 #: Bounds for a prior's weight, in pages.
+#: Country suffixes such as co.uk, under which domains are registered like under com.
+TWO_PART_SUFFIX = r"^(co|com|org|net|ac|gov|edu)\.[a-z]{2}$"
 LEAST_WEIGHT, MOST_WEIGHT = 1.0, 1000.0
 
 
@@ -27,8 +29,18 @@ def url_parts(url: Column) -> dict[str, Column]:
 
 
 def _levels() -> dict[str, Column]:
+    """The suffix under which domains are registered, and the domain with one label more."""
     labels = F.split("host", r"\.")
-    return {"suffix": F.element_at(labels, -1), "domain": F.array_join(F.slice(labels, F.greatest(-F.size(labels), F.lit(-2)), F.lit(2)), ".")}
+    last = lambda n: F.array_join(F.slice(labels, -F.least(F.size(labels), n), F.least(F.size(labels), n)), ".")
+    size = F.when(last(F.lit(2)).rlike(TWO_PART_SUFFIX), 2).otherwise(1)
+    return {"suffix": last(size), "domain": last(size + 1)}
+
+
+def content_outcomes(pages: DataFrame, least_words: int = 50) -> DataFrame:
+    """``(page_id, good)``: 1 for pages with at least ``least_words`` words of text in their ``html``, outside menus, scripts and tags."""
+    text = F.regexp_replace("html", r"(?is)<(script|style|nav|header|footer)\b.*?</\1>|<!--.*?-->|<[^>]*+>", " ")
+    words = F.size(F.split(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " ")), " "))
+    return pages.select("page_id", (words >= least_words).cast("int").alias("good"))
 
 
 def fitting_rule(rules: dict[str, str]) -> Column:
@@ -75,11 +87,12 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
     return rated.select("host", share.alias("expected"), F.sqrt(share * (1 - share) / (F.col("weight") + 1)).alias("deviation"))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], least_share: float = 0.5, deviations: float = 1.64) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], outcomes: DataFrame | None = None, least_share: float = 0.5, deviations: float = 1.64) -> DataFrame:
     """``page_id, host, path, rule, verdict, expected`` for every page.
 
-    The longest fitting rule decides.  Pages that a rule fits are also the known
-    outcomes from which the other pages' hosts are judged: a host is blocked if
+    The longest fitting rule decides.  Other pages are judged by their host, from the
+    known outcomes: those in ``outcomes``, ``(page_id, good)`` with good 1 or
+    0, and by default the verdicts of the rules.  A host is blocked if
     even the upper bound of its share of good pages, ``deviations`` standard
     deviations above the expected one, lies under ``least_share``.
     """
@@ -88,9 +101,12 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], least_share: float = 0.5
         allowed = F.when(F.col("rule") == text, F.lit(verdict)).otherwise(allowed)
     parts = pages.select("page_id", *(c.alias(n) for n, c in url_parts(F.col("url")).items()))
     ruled = parts.withColumn("rule", fitting_rule(rules)).withColumn("ruled", allowed)
-    outcomes = ruled.where("rule is not null").select("host", (F.col("ruled") == "allow").cast("int").alias("good"))
+    if outcomes is None:
+        known = ruled.where("rule is not null").select("host", (F.col("ruled") == "allow").cast("int").alias("good"))
+    else:
+        known = ruled.join(outcomes.select("page_id", "good"), "page_id").select("host", "good")
     # Sent to the pages where it fits, so that a host with very many of them is not gathered in one task.
-    reputation = broadcast_if_small(host_reputation(outcomes, ruled).checkpoint(), 40 + F.octet_length("host"))
+    reputation = broadcast_if_small(host_reputation(known, ruled).checkpoint(), 40 + F.octet_length("host"))
     bound = F.col("expected") + deviations * F.col("deviation")
     return ruled.join(reputation, "host").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", F.when(bound < least_share, "block").otherwise("allow")).alias("verdict"), "expected"

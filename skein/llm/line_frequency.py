@@ -43,16 +43,23 @@ def _places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 _places.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
 
 
-def frequent_lines(docs: DataFrame, host: str, most_docs: int) -> DataFrame:
-    """``(doc_id, removed_lines, frequent_words)``: lines that more than ``most_docs`` documents of the host hold, and their words.
+def frequent_lines(docs: DataFrame, host: str, most_docs: int, least_docs: int = 10, most_share: float = 0.02) -> DataFrame:
+    """``(doc_id, removed_lines, frequent_words)``: lines that more documents of the host hold than its limit, and their words.
 
-    Documents without such a line give no row.  A null host is a host of its own.
+    The limit is ``most_share`` of the host's documents, but ``least_docs`` at
+    least and never over ``most_docs``.  Documents without such a line give no row.
+    A null host is a host of its own.
     """
     places = F.arrow_udf(_places, "array<struct<line:long,words:long,numbers:array<int>>>")
-    lines = docs.select("doc_id", F.col(host).alias("host"), F.explode(places("text")).alias("l")).select(
-        "doc_id", F.xxhash64("host", "l.line").alias("line"), "l.words", "l.numbers"
+    host_id = F.xxhash64(host)
+    lines = docs.select("doc_id", host_id.alias("host"), F.explode(places("text")).alias("l")).select(
+        "doc_id", "host", F.xxhash64("host", "l.line").alias("line"), "l.words", "l.numbers"
     )
-    frequent = lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") > most_docs).select("line")
+    sizes = docs.groupBy(host_id.alias("host")).agg(F.count("*").alias("docs"))
+    limit = F.least(F.lit(most_docs), F.greatest(F.lit(least_docs), most_share * F.col("docs")))
+    common = lines.groupBy("line").agg(F.count("*").alias("n"), F.first("host").alias("host")).where(F.col("n") > min(most_docs, least_docs))
+    # Copied to the documents where it fits, so that a line which very many of them hold is not gathered in one task.
+    frequent = broadcast_if_small(common.join(sizes, "host").where(F.col("n") > limit).select("line").checkpoint())
     return (
         lines.join(frequent, "line")
         .groupBy("doc_id")
@@ -66,7 +73,9 @@ def base_failure(stats: Column, least_words: int = 50, most_repeated: int = 50)
 
 
 def judge(docs: DataFrame, host: str = "source", most_docs: int = 100, least_left: float = 0.5) -> DataFrame:
-    """Every document without the lines that over ``most_docs`` documents of its host share, with counts and verdict.
+    """Every document without the lines that too many documents of its host share, with counts and verdict.
+
+    See ``frequent_lines`` for the limit, which is never over ``most_docs``.
 
     Gives ``doc_id``, the counts of the whole text, ``base_failed``, ``frequent_words``,
     ``kept``, the remaining ``text`` and the 0-based numbers of its ``removed_lines``.

@@ -22,12 +22,9 @@ def near_duplicate_components(docs: DataFrame, words: int, most_bits: int) -> Da
     checkpoint_root(docs.sparkSession)
     prints = docs.select("doc_id", document_fingerprint(words)("text").alias("fingerprint")).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc"))
-    groups = near_groups(distinct.select(F.col("fingerprint").alias("id"), F.col("fingerprint").alias("print")), most_bits)
-    members = distinct.join(groups.withColumnRenamed("id", "fingerprint"), "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
-    smallest = members.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    named = members.join(smallest, "component").select("fingerprint", "component_id")
+    # The first document of each fingerprint stands for it, so a group's smallest member is its name.
+    groups = near_groups(distinct.select(F.col("first_doc").alias("id"), F.col("fingerprint").alias("print")), most_bits)
+    named = distinct.join(groups.withColumnRenamed("id", "first_doc"), "first_doc", "left").select("fingerprint", F.coalesce("component", "first_doc").alias("component_id"))
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

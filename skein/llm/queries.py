@@ -84,8 +84,9 @@ def line_frequency_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Verdict for every page's url, by rule or by the reputation of its host."""
-    return host_reputation.judge_urls(read_table(spark, root, "pages"), URL_RULES)
+    """Verdict for every page's url, by rule or by the reputation of its host, which depends on the text of its pages."""
+    pages = read_table(spark, root, "pages")
+    return host_reputation.judge_urls(pages, URL_RULES, host_reputation.content_outcomes(pages))
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -21,3 +21,22 @@ def test_no_rows_and_no_outcomes(spark):
     pages = spark.createDataFrame([(1, "http://a.b/c")], "page_id long, url string")
     assert host_reputation.judge_urls(pages, {}).first().verdict == "allow"
     assert host_reputation.judge_urls(pages.limit(0), RULES).count() == 0
+
+
+def test_hosts_of_empty_pages_are_blocked(spark):
+    # Pages made up for the test: one host has text, the other only menus and scripts.
+    full = "<html><nav>menu</nav><p>" + "words of text " * 30 + "</p></html>"
+    thin = "<html><nav>" + "menu " * 90 + "</nav><script>var a='<p>';" + "b " * 90 + "</script><p>Buy now</p></html>"
+    rows = [(i, f"http://{host}/{i}", html) for i, (host, html) in enumerate([("a.shop.co.uk", full)] * 40 + [("b.spam.co.uk", thin)] * 40)] + [(99, "http://c.org/", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    outcomes = host_reputation.content_outcomes(pages)
+    assert [r.good for r in outcomes.orderBy("page_id").collect()] == [1] * 40 + [0] * 41
+    got = {r.page_id: r.verdict for r in host_reputation.judge_urls(pages, {"c.org/": "allow"}, outcomes).collect()}
+    assert got == {i: "allow" if i < 40 or i == 99 else "block" for i in got} and len(got) == 81
+
+
+def test_registered_domains(spark):
+    hosts = spark.createDataFrame([("w.a.co.uk",), ("a.com",), ("x.y.a.com",), ("org",), ("",)], "host string").withColumns(host_reputation._levels())
+    assert {tuple(r) for r in hosts.collect()} == {
+        ("w.a.co.uk", "co.uk", "a.co.uk"), ("a.com", "com", "a.com"), ("x.y.a.com", "com", "a.com"), ("org", "org", "org"), ("", "", "")
+    }

@@ -43,3 +43,12 @@ def test_rows_of_numbers_are_no_shared_line(spark):
     rows = [(i, "\n".join(f"{i}{k} {i * k}.5 {k}7" for k in range(30)), "h") for i in range(1, 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     assert all(r.frequent_words == 0 and r.kept for r in line_frequency.judge(docs, most_docs=4).collect())
+
+
+def test_limit_grows_with_the_host(spark):
+    line = "read more about this on our other pages"
+    rows = [(1000 * h + i, f"{line}\nown {h} {i}" if i < 15 else f"own {h} {i}", f"h{h}") for h, n in ((1, 40), (2, 900), (3, 12)) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    # 15 documents of the first two hosts and 12 of the third hold the line; their limits are 10, 18 and 10.
+    got = {r.doc_id: r.removed_lines for r in line_frequency.frequent_lines(docs, "source", 100).collect()}
+    assert got == {1000 * h + i: [0] for h, n in ((1, 15), (3, 12)) for i in range(n)}
