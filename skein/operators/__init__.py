@@ -1,0 +1,8 @@
+"""Graph, text and feed operators on DataFrames."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel with the job, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
