@@ -8,13 +8,16 @@ compared word by word.
 
 from __future__ import annotations
 
+from itertools import combinations
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.llm.sizes import broadcast_if_small
 from skein.session import checkpoint_root
 
-#: Positions that count, of the words from a place on: five words in each seed.
+#: Positions that count, of the words from a place on: five words in each seed.  Two replaced words in 13 leave one seed whole.
 MASKS = [(0, 1, 3, 5, 6), (0, 2, 3, 4, 7)]
 NOT_WORD = r"[^\p{L}\p{N}]+"
 
@@ -31,9 +34,20 @@ def seeds(words: str, mask: tuple[int, ...]) -> Column:
     return F.transform(at, lambda i: F.xxhash64(*(F.get(words, i + k) for k in mask)))
 
 
-def _placed_seeds(table: DataFrame, key: str, place: str) -> DataFrame:
-    """``(key, mask, place, seed)`` of every seed."""
-    by_mask = table.select(key, F.posexplode(F.array(*(seeds("words", m) for m in MASKS))).alias("mask", "seeds"))
+def short_masks(words: int, replaced: int) -> list[tuple[int, ...]]:
+    """Masks for an item of so many words, one of which fits whichever ``replaced`` words differ.
+
+    The words are dealt into two parts more than can differ, and each mask leaves ``replaced`` parts out.
+    """
+    parts = [range(k, words, replaced + 2) for k in range(replaced + 2)]
+    kept = {tuple(sorted(i for part in some for i in part)) for some in combinations(parts, 2)}
+    return sorted({tuple(i - mask[0] for i in mask) for mask in kept if mask})
+
+
+def _placed_seeds(table: DataFrame, key: str, place: str, masks: list[tuple[Column, tuple[int, ...]]]) -> DataFrame:
+    """``(key, mask, place, seed)`` of every seed; each mask comes with a condition on the rows that it is for."""
+    none = F.array().cast("array<bigint>")
+    by_mask = table.select(key, F.posexplode(F.array(*(F.when(held, seeds("words", m)).otherwise(none) for held, m in masks))).alias("mask", "seeds"))
     return by_mask.select(key, "mask", F.posexplode("seeds").alias(place, "seed"))
 
 
@@ -43,14 +57,19 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 13, least_simi
     ``words`` is the largest number of equal words when the item lies over the
     document.  They overlap if in some ``window`` words (or the whole item, if
     shorter) the share of equal ones is at least ``least_similarity``.  Items
-    that are null or shorter than the masks have no seed and match nothing.
+    shorter than ``window`` have masks of their own for each length, so that an item of
+    one word matches every document with that word.  Items without words match nothing.
     """
     checkpoint_root(docs.sparkSession)
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).checkpoint()
-    item_seeds = broadcast_if_small(_placed_seeds(items, "item_id", "item_at").checkpoint())
+    size = F.size("words")
+    lengths = sorted(r[0] for r in items.where((size > 0) & (size < window)).select(size).distinct().collect())
+    short = [(n, m) for n in lengths for m in short_masks(n, n - ceil(least_similarity * n))]
+    own_masks = [(size >= window, m) for m in MASKS] + [(size == n, m) for n, m in short]
+    item_seeds = broadcast_if_small(_placed_seeds(items, "item_id", "item_at", own_masks).checkpoint())
     own = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
     hits = (
-        _placed_seeds(own, "doc_id", "doc_at")
+        _placed_seeds(own, "doc_id", "doc_at", [(F.lit(True), m) for _, m in own_masks])
         .join(item_seeds, ["mask", "seed"])
         .select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
         .distinct()
