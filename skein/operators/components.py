@@ -3,7 +3,8 @@
 Each round links every vertex's larger neighbours to the smallest vertex next
 to it, then its smaller ones, so components shrink to stars around their
 smallest member after a number of rounds logarithmic in their size.  A round
-is two aggregations and two joins; nothing is gathered per component, and each
+is two aggregations and two joins.  The links of a vertex with many of them,
+such as the smallest one of a giant component, are dealt to many tasks.  Each
 round's links go to the shared checkpoint folder, so a lost executor costs one
 round at most.
 """
@@ -13,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skein.functions.skew import hot_key_salts, salted_join
 from skein.session import checkpoint_root
 
-
 #: Few links are dealt to few tasks, whatever the number of shuffle partitions.
 LINKS_PER_TASK = 200_000
 
@@ -23,7 +24,12 @@ LINKS_PER_TASK = 200_000
 def _link_to_smallest(links: DataFrame, larger_only: bool, tasks: int) -> DataFrame:
     """Replace each link ``(a, b)`` by one from ``b`` to the smallest vertex beside ``a``."""
     smallest = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-    moved = links.join(smallest, "a").coalesce(tasks)
+    if tasks > 1:
+        sizes = links.groupBy("a").agg(F.count("*").alias("n"))
+        salts = hot_key_salts(sizes, "a", "n", key_type=links.schema["a"].dataType)
+        moved = salted_join(links, smallest.withColumnRenamed("a", "of"), "a", "of", salts, "a", ["b"]).drop("of").coalesce(tasks)
+    else:
+        moved = links.join(smallest, "a").coalesce(tasks)
     if larger_only:
         return moved.where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
     own = smallest.select("a", F.col("root").alias("b")).coalesce(tasks)
@@ -53,6 +59,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = seen
         tasks = 1 + seen[0] // LINKS_PER_TASK
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
-        links = _link_to_smallest(_link_to_smallest(both, True, tasks), False, tasks).checkpoint()
+        outward = _link_to_smallest(both, True, tasks)
+        if tasks > 1:  # its heavy vertices are counted before it is used
+            outward = outward.checkpoint()
+        links = _link_to_smallest(outward, False, tasks).checkpoint()
     roots = links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
