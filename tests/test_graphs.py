@@ -62,6 +62,15 @@ def test_rows_repeat_beyond_one_array(spark):
     assert {r.a: r["count"] for r in T._repeated(rows, "times").groupBy("a").count().collect()} == {1: 2_500_001, 3: 1}
 
 
+@pytest.mark.parametrize("kind", [{"open_paths": True, "replicate": True}])
+def test_copies_of_one_triangle_come_from_many_tasks(spark, monkeypatch, kind):
+    monkeypatch.setattr(T, "REPEATS_AT_ONCE", 50)
+    e = graph(spark, [(1, 2), (2, 3), (3, 1)] * 12 + [(1, 1)] * 12 + [(1, 4), (4, 1)] * 12)
+    sizes = [r["count"] for r in T.triangles_listed(e, **kind).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == T.triangle_count(e, kind["open_paths"]).first()[0]
+    assert len(sizes) > 8 and max(sizes) < sum(sizes) / 3
+
+
 def test_stated_triangle_error_holds_over_seeds(spark):
     # many cycles share the edge 1 -> 2
     e = graph(spark, [(1, 2)] + [r for i in range(3, 63) for r in ((2, i), (i, 1))])
