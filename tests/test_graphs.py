@@ -62,7 +62,7 @@ def test_rows_repeat_beyond_one_array(spark):
     assert {r.a: r["count"] for r in T._repeated(rows, "times").groupBy("a").count().collect()} == {1: 2_500_001, 3: 1}
 
 
-@pytest.mark.parametrize("kind", [{"open_paths": True, "replicate": True}, {"open_paths": True}])
+@pytest.mark.parametrize("kind", [{"open_paths": True, "replicate": True}, {"open_paths": True}, {"open_paths": False}])
 def test_copies_of_one_triangle_come_from_many_tasks(spark, monkeypatch, kind):
     monkeypatch.setattr(T, "REPEATS_AT_ONCE", 50)
     e = graph(spark, [(1, 2), (2, 3), (3, 1)] * 12 + [(1, 1)] * 12 + [(1, 4), (4, 1)] * 12)
