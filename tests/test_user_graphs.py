@@ -165,8 +165,11 @@ def test_weights_of_the_logistic_model(spark):
     assert "UDF" not in lessons.select(prediction.chance(prediction.np.ones(5)))._jdf.queryExecution().toString()
 
 
-def test_recommendations_equal_a_plain_search(spark, monkeypatch):
+@pytest.mark.parametrize("least_paths", [5_000_000, 300])
+def test_recommendations_equal_a_plain_search(spark, monkeypatch, least_paths):
     monkeypatch.setattr(recommend, "PIECE", 7)
+    monkeypatch.setattr(recommend, "LEAST_PATHS", least_paths)
+    monkeypatch.setattr(recommend, "FIRST_HELD", 6)
     pick = random.Random(12)
     links = [(pick.randint(1, 60), pick.randint(1, 60)) for _ in range(400)] + [(1, i) for i in range(1, 50)] + [(i, 2) for i in range(60)]
     follows = {a: {d for s, d in links if s == a != d} for a, _ in links}
