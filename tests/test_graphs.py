@@ -71,6 +71,21 @@ def test_copies_of_one_triangle_come_from_many_tasks(spark, monkeypatch, kind):
     assert len(sizes) > 8 and max(sizes) < sum(sizes) / 3
 
 
+def test_paths_stay_in_place_when_they_are_closed(spark, monkeypatch):
+    rows = [(1, 2), (2, 3), (3, 1), (3, 1), (2, 1), (1, 1)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for most, plan in ((64 << 20, "BroadcastHashJoin"), (0, "SortMergeJoin")):
+            monkeypatch.setattr(T, "MOST_REPLICATED", most)
+            e = graph(spark, rows)
+            paths = P.two_hop_paths(e).checkpoint()
+            closed = T.close_paths(paths, e)
+            assert plan in closed._jdf.queryExecution().toString()
+            assert sorted(closed.collect()) == sorted(T.triangles_listed(e).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_stated_triangle_error_holds_over_seeds(spark):
     # many cycles share the edge 1 -> 2
     e = graph(spark, [(1, 2)] + [r for i in range(3, 63) for r in ((2, i), (i, 1))])
