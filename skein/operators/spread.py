@@ -22,8 +22,9 @@ def first_posts_after_follows(follows: DataFrame, posts: DataFrame) -> DataFrame
     # Follows and posts of one moment and author are merged before they are put in order.
     moments = since.select("src", "at").distinct().unionByName(posts.select(F.col("user_id").alias("src"), F.col("created_at").alias("at")).distinct().withColumn("post", F.col("at")), True)
     moments = moments.groupBy("src", "at").agg(F.max("post").alias("post"))
-    ahead = Window.partitionBy("src").orderBy(F.col("at").asc_nulls_first()).rowsBetween(0, Window.unboundedFollowing)
-    nearest = moments.withColumn("first_post", F.first("post", ignorenulls=True).over(ahead)).where("first_post is not null")
+    # From the last moment back, as a window that looks ahead reads the rest of the author's moments again for each of them.
+    later = Window.partitionBy("src").orderBy(F.col("at").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    nearest = moments.withColumn("first_post", F.last("post", ignorenulls=True).over(later)).where("first_post is not null")
     same = (F.col("f.src") == F.col("n.src")) & F.col("f.at").eqNullSafe(F.col("n.at"))
     return since.alias("f").join(nearest.alias("n"), same).select("f.src", "f.dst", "n.first_post")
 

@@ -6,11 +6,12 @@ from collections import defaultdict
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from skein.operators import communities, reachability
 from skein.operators.betweenness import betweenness
 from skein.operators.density import densest_ring
-from skein.operators.spread import post_spread_times
+from skein.operators.spread import first_posts_after_follows, post_spread_times
 from skein.operators.truss import truss_numbers
 from skein.sources.tables import edges_from_root
 
@@ -117,6 +118,16 @@ def test_spread_of_news(spark):
     assert post_spread_times(follows_table, posts_table.limit(0)).count() == 0
 
 
+def test_first_posts_of_a_popular_author_are_found_in_one_pass(spark):
+    start = dt.datetime(2025, 1, 1)
+    since = F.lit(start) + F.make_dt_interval(secs=F.col("id"))
+    fans = spark.range(5000).select((F.col("id") + 10).alias("follower_id"), F.lit(1).cast("long").alias("followee_id"), since.alias("followed_at"))
+    posts = spark.createDataFrame([(1, 1, start), (2, 1, start + dt.timedelta(seconds=4000))], "post_id long, user_id long, created_at timestamp_ntz")
+    found = first_posts_after_follows(fans.withColumn("followed_at", F.col("followed_at").cast("timestamp_ntz")), posts)
+    assert dict(found.groupBy("first_post").count().collect()) == {start: 1, start + dt.timedelta(seconds=4000): 4000}
+    assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
+
+
 def plain_betweenness(rows: list[tuple[int, int]]) -> dict[int, float]:
     """By counting the shortest paths between all pairs, and those that pass each user."""
     ids = sorted({v for row in rows for v in row})
