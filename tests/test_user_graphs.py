@@ -5,6 +5,7 @@ import datetime as dt
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -67,6 +68,27 @@ def test_separation(edges):
     assert all(abs(g - w) <= 0.1 * w for g, w in zip(got, want)), (got, want)
 
 
+def test_separation_holds_little_for_each_user(spark):
+    pick = random.Random(8)
+    rows = [(pick.randrange(3000), int(3000 * pick.random() ** 3)) for _ in range(12000)]
+    out = defaultdict(set)
+    for a, b in rows:
+        out[a] |= {b} - {a}
+    want = [0] * 6
+    for start in range(3000):
+        seen, edge = {start}, {start}
+        for hop in range(6):
+            edge = set().union(*(out[v] for v in edge)) - seen
+            seen |= edge
+            want[hop] += len(seen) - 1
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("part-*"))
+    before = size()
+    got = [r.pairs for r in degrees_of_separation(spark.createDataFrame(rows, EDGES)).orderBy("hops").collect()]
+    assert got[0] == want[0] and all(abs(g - w) <= 0.1 * w for g, w in zip(got, want)), (got, want)
+    assert size() - before < 6 * 400 * 3000  # 400 bytes a user and hop
+
+
 def test_no_edges(spark):
     none = spark.createDataFrame([], EDGES)
     alone = spark.createDataFrame([(7, 7)], EDGES)
