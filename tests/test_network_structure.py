@@ -50,6 +50,19 @@ def test_strongly_connected_components(spark, monkeypatch, few):
     assert reachability.strongly_connected_components(spark.createDataFrame([], EDGES)).count() == 0
 
 
+def test_long_cycles_are_searched_on_few_links(spark, monkeypatch):
+    searched, search = [], reachability._smallest_both_ways
+    monkeypatch.setattr(reachability, "FEW_LINKS", 0)
+    monkeypatch.setattr(reachability, "FIRST_ROUNDS", 2)
+    monkeypatch.setattr(reachability, "_smallest_both_ways", lambda links, rounds: searched.append(links.count()) or search(links, rounds))
+    centre = [(a, b) for a in range(12) for b in range(12) if a != b]
+    cycle = [11, *range(100, 112), 0]
+    rows = centre + list(zip(cycle, cycle[1:], strict=False)) + [(111, 200), (200, 201), (300, 5)]
+    got = dict(map(tuple, reachability.strongly_connected_components(spark.createDataFrame(rows, EDGES)).collect()))
+    assert got == dict.fromkeys([*range(12), *range(100, 112)], 0) | {v: v for v in (200, 201, 300)}
+    assert searched[0] > len(centre) and len(searched) > 1 and max(searched[1:]) <= len(cycle)
+
+
 @pytest.mark.parametrize("few", [150, 10**6])  # the first level in rounds, or all in one task
 def test_communities_find_the_groups(spark, monkeypatch, few):
     monkeypatch.setattr(communities, "FEW_LINKS", few)
